@@ -9,8 +9,10 @@ CASES = [
     (q.parse_readings, q.VALID_READINGS_SQL),
     (q.parse_sensor_names, q.VALID_NAMES_SQL),
     (q.project_readings, q.PROJECT_READINGS_SQL),
-    (q.filter_readings_above, f"SELECT seq, id, ts, vc FROM {R} WHERE vc > 1"),
-    (q.filter_sensor, f"SELECT seq, id, ts, vc FROM {R} WHERE id = 'ws_0001'"),
+    (q.filter_readings_above, q.FILTER_ABOVE_SQL),
+    (q.filter_sensor, q.FILTER_SENSOR_SQL),
+    (q.expand_by_rule, q.EXPAND_BY_RULE_SQL),
+    (q.early_firing_totals, q.EARLY_FIRING_SQL),
     (q.running_level, q.RUNNING_LEVEL_SQL),
     (q.running_avg, q.RUNNING_AVG_SQL),
     (q.running_top3, q.RUNNING_TOP3_SQL),
@@ -35,13 +37,6 @@ def test_sensor_job_matches_duckdb(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sql, sf01)
 
 
-def test_expand_by_rule(spark, sf01):
-    sql = (f"SELECT seq, 0 AS pos, CAST(vc AS VARCHAR) AS value FROM {R} WHERE id = 'ws_0001' "
-           f"UNION ALL SELECT seq, 0, CAST(ts AS VARCHAR) FROM {R} WHERE id = 'ws_000002' "
-           f"UNION ALL SELECT seq, 1, CAST(vc AS VARCHAR) FROM {R} WHERE id = 'ws_000002'")
-    assert_same(q.expand_by_rule(spark, sf01), sql, sf01)
-
-
 def test_state_ttl_histogram_brute_force(spark, sf01):
     rows = duck(sf01).sql(f"SELECT seq, id, ts, vc FROM {R} ORDER BY seq").fetchall()
     history = {}

@@ -15,11 +15,15 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def seconds_after_epoch(c: Column | str) -> Column:
+    """Epoch seconds -> TIMESTAMP_NTZ by interval arithmetic (no zone, no range check)."""
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _col(c))
+
+
 def epoch_seconds_to_ntz(c: Column | str) -> Column:
     """Epoch seconds -> UTC wall time as TIMESTAMP_NTZ (NULL outside the timestamp range)."""
     c = _col(c)
-    shifted = F.timestamp_add("SECOND", c, F.expr(EPOCH_NTZ))
-    return F.when(c.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), shifted)
+    return F.when(c.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds_after_epoch(c))
 
 
 def epoch_millis_to_ntz(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.time import ntz_to_epoch_seconds
+from tidemill.functions.time import ntz_to_epoch_seconds, seconds_after_epoch
 
 SECONDS_PER_DAY = 86400
 
@@ -63,13 +63,16 @@ def cumulate_day_windows(df: DataFrame, key: str, value: str, ts: str,
                       F.sum("s_nonnull").over(running).alias("c_nonnull"),
                       F.sum("s_rows").over(running).alias("c_rows"),
                       F.lead("slice", 1, steps).over(day).alias("next_slice")))
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return (filled
-            .select(key, "day_s", "c_sum", "c_nonnull", "c_rows",
-                    F.explode(F.sequence(F.col("slice") + 1, F.col("next_slice"))).alias("k"))
-            .select(key,
-                    F.timestamp_add("SECOND", F.col("day_s"), epoch).alias("window_start"),
-                    F.timestamp_add("SECOND", F.col("day_s") + F.col("k") * step_seconds, epoch)
-                    .alias("window_end"),
-                    F.when(F.col("c_nonnull") > 0, F.col("c_sum")).alias("sum_value"),
-                    F.col("c_rows").alias("row_count")))
+    # Each non-empty slice emits the window ends from its own slice up to the next
+    # non-empty one, as a timestamp sequence.
+    first_end = seconds_after_epoch(F.col("day_s") + (F.col("slice") + 1) * step_seconds)
+    last_end = seconds_after_epoch(F.col("day_s") + F.col("next_slice") * step_seconds)
+    # Per-slice values are computed before the explode; expressions next to a
+    # generator would be evaluated once per generated row.
+    per_slice = filled.select(
+        key, seconds_after_epoch("day_s").alias("window_start"),
+        F.when(F.col("c_nonnull") > 0, F.col("c_sum")).alias("sum_value"),
+        F.col("c_rows").alias("row_count"),
+        F.sequence(first_end, last_end, F.expr(f"INTERVAL {step_seconds} SECONDS")).alias("_ends"))
+    return per_slice.select(key, "window_start", F.explode("_ends").alias("window_end"),
+                            "sum_value", "row_count")

@@ -210,6 +210,26 @@ def approx_level_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
             .select("id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
+def early_firing_totals(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """Provisional window totals on every reading, then the final total per window.
+
+    Each reading emits the running total of its (sensor, window) so far
+    (``is_final`` false, in arrival order); each window then emits its final
+    total once (``seq`` NULL).  The stream form fires the same totals on a
+    processing-time trigger in update mode (``tidemill.streaming.windows``).
+    """
+    r = readings(spark, folder).withColumn("_ws", win.tumbling_start("ts", size))
+    provisional = run.prefix_scan(r, ["id", "_ws"], ["seq"],
+                                  [run.Scan("total", "sum", F.col("vc").cast("bigint"))],
+                                  [run.seq_block("seq")])
+    final = r.groupBy("id", "_ws").agg(F.sum(F.col("vc").cast("bigint")).alias("total"))
+    return (provisional.select("id", "_ws", "seq", "total", F.lit(False).alias("is_final"))
+            .unionByName(final.select("id", "_ws", F.lit(None).cast("bigint").alias("seq"), "total",
+                                      F.lit(True).alias("is_final")))
+            .select("id", epoch_seconds_to_ntz("_ws").alias("window_start"), "seq", "total",
+                    "is_final"))
+
+
 def sensor_stream_inner_join(spark: SparkSession, folder: str, within: int = 10) -> DataFrame:
     """Readings paired with name records of the same sensor at most ``within`` seconds apart."""
     r = readings(spark, folder).select(F.col("seq").alias("reading_seq"), "id", "ts", "vc")
@@ -325,3 +345,20 @@ FROM (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws,
 SENSOR_JOIN_SQL = f"""
 SELECT r.seq AS reading_seq, n.seq AS name_seq, r.id, r.vc, n.name
 FROM {_R} JOIN ({VALID_NAMES_SQL}) n ON r.id = n.id AND abs(r.ts - n.ts) <= 10"""
+
+FILTER_ABOVE_SQL = f"SELECT seq, id, ts, vc FROM {_R} WHERE vc > 1"
+
+FILTER_SENSOR_SQL = f"SELECT seq, id, ts, vc FROM {_R} WHERE id = 'ws_0001'"
+
+EXPAND_BY_RULE_SQL = f"""
+SELECT seq, 0 AS pos, CAST(vc AS VARCHAR) AS value FROM {_R} WHERE id = 'ws_0001'
+UNION ALL SELECT seq, 0, CAST(ts AS VARCHAR) FROM {_R} WHERE id = 'ws_000002'
+UNION ALL SELECT seq, 1, CAST(vc AS VARCHAR) FROM {_R} WHERE id = 'ws_000002'"""
+
+EARLY_FIRING_SQL = f"""
+SELECT id, make_timestamp(ws * 1000000) AS window_start, seq,
+       CAST(sum(vc) OVER (PARTITION BY id, ws ORDER BY seq) AS BIGINT) AS total, false AS is_final
+FROM (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws FROM {_R})
+UNION ALL
+SELECT id, make_timestamp(ws * 1000000), NULL, CAST(sum(vc) AS BIGINT), true
+FROM (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws FROM {_R}) GROUP BY id, ws"""
