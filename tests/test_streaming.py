@@ -43,3 +43,22 @@ def test_replayed_batch_is_skipped(spark):
     assert t.upsert(ch2, 1)
     assert not t.upsert(ch2, 1)
     assert sorted(tuple(r) for r in t.read().collect()) == [(2, "b"), (3, "c")]
+
+
+def test_mirror_stream_equals_batch(spark, sf001):
+    from tidemill.plans import staff
+    from tidemill.sources import cdc
+    work = tempfile.mkdtemp(prefix="tidemill-mirror-")
+    src, target, ckpt = (os.path.join(work, n) for n in ("src", "target", "ckpt"))
+    env = spark.read.parquet(os.path.join(sf001, "staff_log.parquet"))
+    env = env.withColumn("_p", F.abs(F.xxhash64("msg_offset")) % 3)
+    for i in range(3):
+        env.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
+    q = stream.start_mirror(spark, src + "/*", cdc.EMPLOYEE_DDL, target, ckpt, "hr_core", "emp",
+                            max_files_per_trigger=1)
+    q.awaitTermination(300)
+    q.stop()
+    from tidemill.sinks.upsert import VersionedTable
+    got = VersionedTable(spark, target, "id bigint, emp_code int, emp_name string, dept_code int",
+                         ["id"]).read()
+    assert_same(got, staff.CURRENT_EMP_SQL, sf001)

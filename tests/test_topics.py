@@ -103,3 +103,11 @@ def test_count_last_seen_changelog_final_state(spark, sf01):
     want = {r.id: (r.total_count, r.last_updated) for r in q.topic_count_last_seen(spark, sf01).collect()}
     assert last == want
     assert changes.filter("kind = '-U'").count() == changes.filter("kind = '+U'").count()
+
+
+def test_warehouse_rows(spark, sf01):
+    assert_same(q.topic_to_warehouse(spark, sf01), q.WAREHOUSE_SQL, sf01)
+
+
+def test_topic_a_table(spark, sf01):
+    assert_same(q.topic_a_table(spark, sf01), q.TOPIC_A_TABLE_SQL, sf01)

@@ -194,3 +194,26 @@ FROM ({usable_sql('topic_a')}) GROUP BY 1, 2, 3"""
 
 VALUES_FROM_OFFSET_SQL = """
 SELECT kafka_partition, msg_offset, payload AS value FROM topic_messages WHERE topic = 'topic_a'"""
+
+WAREHOUSE_SQL = """
+SELECT kafka_partition, msg_offset,
+       CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS id,
+       CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
+       CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.age') AS INTEGER) END AS age,
+       CASE WHEN json_type(j, '$.ts') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(j, '$.ts'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_STRPTIME(json_extract_string(j, '$.ts'), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM (SELECT *, TRY_CAST(payload AS JSON) AS j FROM topic_messages WHERE topic = 'warehouse_feed')
+WHERE json_type(j) = 'OBJECT'
+"""
+
+TOPIC_A_TABLE_SQL = """
+SELECT kafka_partition, msg_offset,
+       CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS INTEGER) END AS id,
+       CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
+       CASE WHEN json_type(j, '$.ts') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(j, '$.ts'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_STRPTIME(json_extract_string(j, '$.ts'), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM (SELECT *, TRY_CAST(payload AS JSON) AS j FROM topic_messages WHERE topic = 'topic_a')
+WHERE json_type(j) = 'OBJECT'
+"""
