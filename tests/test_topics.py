@@ -95,7 +95,7 @@ def test_values_from_offsets_map(spark, sf01):
 
 
 def test_count_last_seen_changelog_final_state(spark, sf01):
-    changes = q.count_last_seen_changes(spark, sf01)
+    changes = q.topic_count_changelog(spark, sf01)
     last = {}
     for r in changes.filter("kind <> '-U'").collect():
         if r.id not in last or r.total_count > last[r.id][0]:

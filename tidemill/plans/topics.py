@@ -100,7 +100,7 @@ def topic_count_last_seen(spark: SparkSession, folder: str) -> DataFrame:
                  F.max("publish_time").alias("last_updated")))
 
 
-def count_last_seen_changes(spark: SparkSession, folder: str) -> DataFrame:
+def topic_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The same aggregate as a changelog: each new count retracts the previous row.
 
     Per id, message i (in message order) emits ``-U`` of count ``i-1`` (except the
