@@ -62,3 +62,24 @@ def test_mirror_stream_equals_batch(spark, sf001):
     got = VersionedTable(spark, target, "id bigint, emp_code int, emp_name string, dept_code int",
                          ["id"]).read()
     assert_same(got, staff.CURRENT_EMP_SQL, sf001)
+
+
+def test_staff_stream_targets_equal_batch(spark, sf001):
+    from tidemill.plans import staff
+    from tidemill.streaming import staff as staff_stream
+    work = tempfile.mkdtemp(prefix="tidemill-staff-")
+    dirs = {n: os.path.join(work, n) for n in ("emp_src", "dept_src", "target", "ckpt")}
+    for table, src in (("staff_log", dirs["emp_src"]), ("dept_log", dirs["dept_src"])):
+        env = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+        env = env.withColumn("_p", F.abs(F.xxhash64("msg_offset")) % 3)
+        for i in range(3):
+            (env.filter(F.col("_p") == i).drop("_p").coalesce(1)
+             .write.parquet(os.path.join(src, f"p{i}")))
+    q = staff_stream.start_staff_jobs(spark, dirs["emp_src"] + "/*", dirs["dept_src"] + "/*",
+                                      dirs["target"], dirs["ckpt"], max_files_per_trigger=1)
+    q.awaitTermination(600)
+    q.stop()
+    assert_same(staff_stream.read_target(spark, dirs["target"], "sys_emp_dept"),
+                staff.DENORMALIZE_SQL, sf001)
+    assert_same(staff_stream.read_target(spark, dirs["target"], "dept_headcount"),
+                staff.HEADCOUNT_SQL, sf001)

@@ -24,12 +24,15 @@ def _order_key() -> Column:
 
 
 def last_changes(envelopes: DataFrame, key: str = "id") -> DataFrame:
-    """Per primary key, its last envelope: ``key``, ``op``, ``after``, ``pos``."""
+    """Per primary key, its last envelope's ``op`` and ``after`` image.
+
+    Only the op and the image travel through the aggregate; the position is the
+    ordering key, so the scan reads just the source fields it needs.
+    """
     return (envelopes
             .groupBy(row_key(key).alias(key))
-            .agg(F.max_by(F.struct("op", "after", "source"), _order_key()).alias("last"))
-            .select(key, F.col("last.op").alias("op"), F.col("last.after").alias("after"),
-                    F.col("last.source").alias("source")))
+            .agg(F.max_by(F.struct("op", "after"), _order_key()).alias("last"))
+            .select(key, F.col("last.op").alias("op"), F.col("last.after").alias("after")))
 
 
 def current_images(envelopes: DataFrame, fields: list[str], key: str = "id") -> DataFrame:

@@ -75,6 +75,7 @@ class LatestChangeProcessor(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True)
         batch = batch.sort_values(["file", "pos", "row", "after_snapshot", "msg_offset"],
                                   kind="stable")
+        keys = (int(key[0]), *[str(k) for k in key[1:]])
         prev = self.last.get() if self.last.exists() else None
         prev = tuple(_py(v) for v in prev) if prev is not None else None
         out = []
@@ -87,37 +88,52 @@ class LatestChangeProcessor(StatefulProcessor):
             image = tuple(conv(getattr(rec, f"a_{n}"))
                           for n, conv in zip(self.fields, self.converters))
             if prev is not None and prev[5]:
-                out.append((int(key[0]), -1, *prev[6:]))
+                out.append((*keys, -1, *prev[6:]))
             if live:
-                out.append((int(key[0]), 1, *image))
+                out.append((*keys, 1, *image))
             prev = (*pos, live, *image)
         if prev is not None:
             # Deleted keys keep their position as a tombstone, so a late
             # redelivery of an older change cannot bring them back.
             self.last.update(prev)
         if out:
-            yield pd.DataFrame(out, columns=["key", "weight", *self.fields], dtype=object)
+            names = ["key", "tag"][:len(keys)]
+            yield pd.DataFrame(out, columns=[*names, "weight", *self.fields], dtype=object)
 
     def close(self) -> None:
         pass
 
 
-def normalized_changes(envelopes: DataFrame, row_ddl: str, key: str = "id") -> DataFrame:
-    """Signed image rows ``key, weight, <fields...>`` from an envelope stream."""
-    fields = _image_fields(row_ddl)
-    staged = envelopes.select(
-        cdc.row_key(key).alias("_key"), "op", "msg_offset",
+def stage_changes(envelopes: DataFrame, row_ddl: str, key: str = "id", as_json: bool = False,
+                  tag: str | None = None) -> DataFrame:
+    """Envelope columns the normaliser needs, with the image as columns or one JSON text."""
+    fields = [("image", "string")] if as_json else _image_fields(row_ddl)
+    images = ([F.to_json("after").alias("a_image")] if as_json
+              else [F.col(f"after.{n}").alias(f"a_{n}") for n, _ in fields])
+    tags = [F.lit(tag).alias("tag")] if tag else []
+    return envelopes.select(
+        cdc.row_key(key).alias("key"), *tags, "op", "msg_offset",
         F.col("source.file").alias("file"), F.col("source.pos").alias("pos"),
         F.col("source.row").alias("row"), (F.col("op") != "r").alias("after_snapshot"),
-        F.col("after").isNotNull().alias("has_after"),
-        *[F.col(f"after.{n}").alias(f"a_{n}") for n, _ in fields])
+        F.col("after").isNotNull().alias("has_after"), *images)
+
+
+def normalize_staged(staged: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    """Run the per-key processor over staged changes (keyed by ``key`` and ``tag`` if present)."""
+    tagged = "tag" in staged.columns
+    key_ddl = "key bigint" + (", tag string" if tagged else "")
     out_schema = StructType.fromDDL(
-        "key bigint, weight int, " + ", ".join(f"{n} {t}" for n, t in fields))
-    return (staged.groupBy("_key")
+        f"{key_ddl}, weight int, " + ", ".join(f"{n} {t}" for n, t in fields))
+    return (staged.groupBy("key", *(["tag"] if tagged else []))
             .transformWithStateInPandas(LatestChangeProcessor(fields), out_schema, "Append",
                                         "None"))
 
 
+def normalized_changes(envelopes: DataFrame, row_ddl: str, key: str = "id") -> DataFrame:
+    """Signed image rows ``key, weight, <fields...>`` from an envelope stream."""
+    return normalize_staged(stage_changes(envelopes, row_ddl, key), _image_fields(row_ddl))
+
+
 # Summary table of the daily yield job.  The non-NULL count is kept so the sum
 # can become NULL again when the last non-NULL value leaves a group.
 YIELD_SUM_DDL = ("product_id string, records_date date, sum_num bigint, sum_count int, "
