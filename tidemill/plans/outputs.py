@@ -6,8 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.plans import cdc_yield, production, sensors
+from tidemill.plans import cdc_yield, orders, production, sensors, topics
 from tidemill.sinks.fanout import as_changes
+from tidemill.sinks.jdbc import append_jdbc
+from tidemill.sinks.quarantine import write_parsed
+from tidemill.sources import tagged
+from tidemill.sources.lines import (parse_production, parse_readings, parse_sensor_names,
+                                    read_lines_table)
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
@@ -43,3 +48,29 @@ def sql_over_views(spark: SparkSession, folder: str, sql: str | None = None,
         with open(path, encoding="utf-8") as fh:
             sql = fh.read()
     return spark.sql(sql)
+
+
+def decode_to_tables(spark: SparkSession, folder: str, source: str, valid_path: str,
+                     quarantine_path: str, strict: bool = False) -> None:
+    """Decode one raw input and write its valid rows and its quarantine table.
+
+    ``source`` is one of ``sensor_lines``, ``sensor_name_lines``,
+    ``production_lines``, ``tagged_files`` or ``topic_a``.  With ``strict`` the
+    line decoders fail on the first bad line instead.
+    """
+    decoders = {
+        "sensor_lines": lambda: parse_readings(read_lines_table(spark, folder, source), strict),
+        "sensor_name_lines": lambda: parse_sensor_names(read_lines_table(spark, folder, source),
+                                                        strict),
+        "production_lines": lambda: parse_production(read_lines_table(spark, folder, source),
+                                                     strict),
+        "tagged_files": lambda: tagged.scan(orders.tagged_lines(spark, folder)),
+        "topic_a": lambda: topics.topic_a_parsed(spark, folder),
+    }
+    write_parsed(decoders[source](), valid_path, quarantine_path, f"does not parse as {source}")
+
+
+def append_orders(spark: SparkSession, folder: str, url: str, table: str,
+                  batch_size: int = 1000, properties: dict[str, str] | None = None) -> None:
+    """Append the valid order lines to a database table, ``batch_size`` rows per insert."""
+    append_jdbc(orders.append_orders_table(spark, folder), url, table, batch_size, properties)
