@@ -76,3 +76,17 @@ def test_approx_quantiles_within_rank_bound(spark, sf01):
             target = frac * n
             assert value in vals
             assert lo - (0.01 * n + 1) <= target <= hi + (0.01 * n + 1)
+
+
+def test_value_counts_hot_key_small_chunks(spark):
+    # One key holds most rows, so it spans many chunks; compare with a direct count.
+    from tidemill.operators.running import running_value_counts
+    rows = [(i, "hot" if i % 5 else f"k{i % 3}", (i * 7) % 4) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
+    got = {r.seq: r.counts for r in running_value_counts(df, "id", "vc", chunk_rows=8,
+                                                         span=64).collect()}
+    seen = {}
+    for seq, key, vc in rows:
+        hist = seen.setdefault(key, {})
+        hist[vc] = hist.get(vc, 0) + 1
+        assert got[seq] == hist

@@ -102,6 +102,12 @@ def _histogram_step(state: dict, rows: pd.DataFrame):
 def running_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Count of each distinct level seen so far per sensor, for every reading."""
     r = readings(spark, folder).select("seq", "id", "vc")
+    return run.running_value_counts(r, "id", "vc", name="counts").select("seq", "id", "counts")
+
+
+def running_histogram_sequential(spark: SparkSession, folder: str) -> DataFrame:
+    """The same histogram from a keyed sequential scan (one pass per sensor), for comparison."""
+    r = readings(spark, folder).select("seq", "id", "vc")
     return run.keyed_sequential_scan(r, "id", ["seq"], _histogram_step, HISTOGRAM_SCHEMA, dict)
 
 
