@@ -83,3 +83,16 @@ def test_staff_stream_targets_equal_batch(spark, sf001):
                 staff.DENORMALIZE_SQL, sf001)
     assert_same(staff_stream.read_target(spark, dirs["target"], "dept_headcount"),
                 staff.HEADCOUNT_SQL, sf001)
+
+
+def test_daily_statistics_stream_labels_window_end(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tidemill-stats-")
+    src, target, ckpt = (os.path.join(work, n) for n in ("src", "target", "ckpt"))
+    os.makedirs(src)
+    _land_in_pieces(spark, sf001, src, 2)
+    q = stream.start_daily_yield(spark, src + "/*", target, ckpt, max_files_per_trigger=1,
+                                 label="end")
+    q.awaitTermination(300)
+    q.stop()
+    assert_same(stream.read_daily_statistics(spark, target), cdc_yield.DAILY_WINDOW_TOTALS_SQL,
+                sf001)

@@ -78,3 +78,23 @@ def test_consumer_resumes_after_restart(spark, sf001):
     got = spark.read.parquet(out)
     assert got.count() == msgs.filter("topic = 'topic_a'").count()
     assert got.groupBy("kafka_partition", "msg_offset").count().filter("count > 1").count() == 0
+
+
+def test_count_changelog_stream_final_state(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tidemill-count-")
+    src, ckpt = os.path.join(work, "src"), os.path.join(work, "ckpt")
+    _land(spark, sf001, src, 3)
+    changes = st.count_last_seen_changes(st.read_topic_stream(spark, src + "/*", 1))
+    q = (changes.writeStream.format("memory").queryName("count_changes")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    q.stop()
+    rows = spark.table("count_changes").collect()
+    final = {}
+    for r in rows:
+        if r.kind != "-U" and (r.id not in final or r.total_count > final[r.id][0]):
+            final[r.id] = (r.total_count, r.last_updated)
+    want = {r.id: (r.total_count, r.last_updated) for r in
+            topics.topic_count_last_seen(spark, sf001).collect()}
+    assert final == want
+    assert sum(r.kind == "-U" for r in rows) == sum(r.kind == "+U" for r in rows)

@@ -51,19 +51,31 @@ def sliding_sum_count(df: DataFrame, keys: list[str], ts_seconds: str, value: st
                       "sum_vc", "n")
 
 
-def sessions(df: DataFrame, key: str, ts_seconds: str, value: str, gap: int) -> DataFrame:
+def sessions(df: DataFrame, key: str, ts_seconds: str, value: str, gap: int,
+             seq: str = "seq", span: int = DEFAULT_SEQ_SPAN) -> DataFrame:
     """Sessions per key: a run in which each time is at most ``gap`` after the previous.
 
-    Uses Spark's ``session_window`` over the event time; rows exactly ``gap``
-    apart share a session, and a session ends ``gap`` after its last row.
+    Gaps and islands on event time: rows are ordered by (time, seq); the previous
+    row's time comes from a block-split running max (times are ordered, so the
+    max before a row is its predecessor's time); a row more than ``gap`` after it
+    opens a session, and a running count of openings numbers the sessions.  Both
+    scans split a hot key into time blocks.  A session ends ``gap`` after its last row.
     """
-    ts = epoch_seconds_to_ntz(ts_seconds)
-    grouped = (df.withColumn("_t", ts)
-               .groupBy(key, F.session_window("_t", f"{gap} seconds").alias("_sw"))
-               .agg(F.sum(F.col(value).cast("bigint")).alias("sum_vc"),
+    order = [ts_seconds, seq]
+    blocks = [F.floor(F.col(ts_seconds) / F.lit(span))]
+    with_prev = prefix_scan(df, [key], order,
+                            [Scan("_prev_ts", "max", F.col(ts_seconds), exclusive=True)], blocks)
+    opens = with_prev.withColumn(
+        "_open", (F.col("_prev_ts").isNull() | (F.col(ts_seconds) - F.col("_prev_ts") > gap))
+        .cast("int"))
+    numbered = prefix_scan(opens, [key], order, [Scan("_session", "sum", F.col("_open"))], blocks)
+    grouped = (numbered.groupBy(key, "_session")
+               .agg(F.min(ts_seconds).alias("_start"), F.max(ts_seconds).alias("_end"),
+                    F.sum(F.col(value).cast("bigint")).alias("sum_vc"),
                     F.count(F.lit(1)).alias("n")))
-    return grouped.select(key, F.col("_sw.start").alias("session_start"),
-                          F.col("_sw.end").alias("session_end"), "sum_vc", "n")
+    return grouped.select(key, epoch_seconds_to_ntz("_start").alias("session_start"),
+                          epoch_seconds_to_ntz(F.col("_end") + gap).alias("session_end"),
+                          "sum_vc", "n")
 
 
 def count_windows(df: DataFrame, key: str, value: str, size: int, seq: str = "seq",

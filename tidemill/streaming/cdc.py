@@ -140,10 +140,11 @@ YIELD_SUM_DDL = ("product_id string, records_date date, sum_num bigint, sum_coun
                  "update_time timestamp_ntz, nonnull_count bigint")
 
 
-def _daily_deltas(changes: DataFrame) -> DataFrame:
+def _daily_deltas(changes: DataFrame, date_shift_days: int = 0) -> DataFrame:
     usable = changes.filter(F.col("product_id").isNotNull() & F.col("production_date").isNotNull())
+    day = F.date_add(F.to_date("production_date"), date_shift_days)
     return (usable.groupBy(F.col("product_id").cast("string").alias("product_id"),
-                           F.to_date("production_date").alias("records_date"))
+                           day.alias("records_date"))
             .agg(F.sum(F.col("weight") * F.col("num").cast("bigint")).alias("d_sum"),
                  F.sum(F.when(F.col("num").isNotNull(), F.col("weight")).otherwise(0))
                  .alias("d_nonnull"),
@@ -168,13 +169,17 @@ def merge_daily_deltas(current: DataFrame, deltas: DataFrame) -> DataFrame:
 def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
                       checkpoint_dir: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None,
-                      db: str = "plant_ops", table: str = "yield_records"):
+                      db: str = "plant_ops", table: str = "yield_records",
+                      label: str = "start"):
     """Start the streaming daily-yield job; returns the ``StreamingQuery``.
 
     Envelopes are read with a declared schema, filtered to one captured table,
     normalised per record id in checkpointed state, and each micro-batch's signed
     deltas are merged into the ``yield_sum`` upsert table at ``target_root``.
+    ``label="end"`` dates each one-day window by its end (the next day), which is
+    the ``daily_statistics`` table (see ``read_daily_statistics``).
     """
+    shift = {"start": 0, "end": 1}[label]
     envelopes = cdc.of_table(
         cdc.read_envelope_stream(spark, source_dir, cdc.YIELD_RECORD_DDL, max_files_per_trigger),
         db, table)
@@ -182,7 +187,7 @@ def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
     target = VersionedTable(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = _daily_deltas(batch)
+        deltas = _daily_deltas(batch, shift)
         target.apply(batch_id, lambda current: merge_daily_deltas(current, deltas))
 
     writer = (changes.writeStream.foreachBatch(write_batch)
@@ -198,6 +203,13 @@ def read_daily_yield(spark: SparkSession, target_root: str) -> DataFrame:
     return table.read().drop("nonnull_count")
 
 
+def read_daily_statistics(spark: SparkSession, target_root: str) -> DataFrame:
+    """The ``daily_statistics`` table written by ``start_daily_yield(label="end")``."""
+    return read_daily_yield(spark, target_root).select(
+        "product_id", F.col("records_date").alias("statistics_date"),
+        F.col("sum_num").alias("total_quantity"), F.col("sum_count").alias("inventory_count"))
+
+
 def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root: str,
                  checkpoint_dir: str, db: str, table: str, key: str = "id",
                  available_now: bool = True, max_files_per_trigger: int | None = None):

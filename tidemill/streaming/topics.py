@@ -91,6 +91,56 @@ class LatestPairProcessor(StatefulProcessor):
         pass
 
 
+_COUNT_STATE = StructType([StructField("total_count", LongType()),
+                           StructField("last_updated", TimestampNTZType())])
+
+
+class CountLastSeenProcessor(StatefulProcessor):
+    """Per id: message count and latest publish time, emitted as a changelog.
+
+    The first message emits ``+I``; every later one emits ``-U`` with the previous
+    row and ``+U`` with the new one.  Every message counts, in whatever order it
+    arrives; the source's checkpoint keeps a message from being read twice.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", _COUNT_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
+                        ) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(
+            ["publish_time", "kafka_partition", "msg_offset"], kind="stable")
+        cur = tuple(self.state.get()) if self.state.exists() else None
+        out = []
+        for rec in batch.itertuples(index=False):
+            t = _py(rec.publish_time)
+            if cur is None:
+                cur = (1, t)
+                out.append(("+I", *cur))
+            else:
+                new = (cur[0] + 1, max(cur[1], t))
+                out.append(("-U", *cur))
+                out.append(("+U", *new))
+                cur = new
+        if cur is not None:
+            self.state.update(cur)
+        if out:
+            yield pd.DataFrame([(int(key[0]), *r) for r in out],
+                               columns=["id", "kind", "total_count", "last_updated"], dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+def count_last_seen_changes(messages: DataFrame, topic: str = "topic_a") -> DataFrame:
+    """Streaming changelog of the per-id count and last-seen time of usable messages."""
+    usable = usable_sides(messages, topic, "\x00none").filter(F.col("side") == "a")
+    return (usable.groupBy("id").transformWithStateInPandas(
+        CountLastSeenProcessor(),
+        StructType.fromDDL("id int, kind string, total_count bigint, last_updated timestamp_ntz"),
+        "Append", "None"))
+
+
 def usable_sides(messages: DataFrame, left_topic: str = "topic_a",
                  right_topic: str = "topic_b") -> DataFrame:
     """Left and right messages that are JSON objects with an integer id, tagged by side."""
