@@ -98,3 +98,23 @@ def test_count_changelog_stream_final_state(spark, sf001):
             topics.topic_count_last_seen(spark, sf001).collect()}
     assert final == want
     assert sum(r.kind == "-U" for r in rows) == sum(r.kind == "+U" for r in rows)
+
+
+def test_unbounded_left_join_stream_final_state(spark, sf001):
+    from collections import Counter
+    work = tempfile.mkdtemp(prefix="tidemill-lj-")
+    src, ckpt = os.path.join(work, "src"), os.path.join(work, "ckpt")
+    _land(spark, sf001, src, 3)
+    changes = st.left_join_changes(st.read_topic_stream(spark, src + "/*", 1))
+    q = (changes.writeStream.format("memory").queryName("lj_changes")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    q.stop()
+    state = Counter()
+    for r in spark.table("lj_changes").collect():
+        row = tuple(r)[1:]
+        state[row] += 1 if r.kind == "+I" else -1
+    assert all(v >= 0 for v in state.values())
+    final = Counter({k: v for k, v in state.items() if v})
+    want = Counter(tuple(r) for r in topics.topic_left_join_all(spark, sf001).collect())
+    assert final == want

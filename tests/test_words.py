@@ -75,3 +75,26 @@ def test_write_word_count_lines(spark, sf001):
     assert parsed == {r.word: r["count"] for r in counts.collect()}
     with pytest.raises(Exception):
         q.write_word_count(counts, out)
+
+
+def test_read_lines_and_from_rows(spark, tmp_path):
+    from tidemill.sources.lines import from_rows, read_lines
+    folder = tmp_path / "in"
+    (folder / "sub").mkdir(parents=True)
+    (folder / "a.txt").write_text("hello java\nhello word\n", encoding="utf-8")
+    (folder / "sub" / "b.txt").write_text("hello C++", encoding="utf-8")
+    df = spark.read.option("recursiveFileLookup", "true").text(str(folder))
+    assert df.count() == 3
+    lines = read_lines(spark, str(folder / "a.txt"), min_partitions=2)
+    assert sorted(r.line for r in lines.collect()) == ["hello java", "hello word"]
+    assert lines.rdd.getNumPartitions() >= 2
+    rows = from_rows(spark, [("a", 1), ("b", 2)], "name string, age int", partitions=2)
+    assert rows.rdd.getNumPartitions() == 2 and rows.count() == 2
+
+
+def test_code_label_sql_function(spark):
+    from tidemill.functions.text import register_sql_functions
+    register_sql_functions(spark)
+    got = spark.sql("SELECT code_label(10, 'ops') a, code_label(NULL, NULL) b, "
+                    "code_label(5, ' Eng') c").first()
+    assert (got.a, got.b, got.c) == ("10-ops", "null-null", "5- Eng")

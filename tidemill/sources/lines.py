@@ -67,3 +67,23 @@ def parse_production(lines: DataFrame, strict: bool = False) -> Parsed:
     typed = [("id", strict_int(_field(0))), ("name", _field(1)),
              ("quantity", strict_int(_field(2))), ("date", strict_timestamp_ntz(_field(3)))]
     return _decode(lines, 4, typed, ["id", "quantity", "date"], strict)
+
+
+def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """One row per line of a file, or of every file under a folder: ``file, line``.
+
+    ``min_partitions`` asks for at least that many input partitions (Spark splits
+    large files by ``spark.sql.files.maxPartitionBytes`` on its own).
+    """
+    df = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"),
+                                      F.col("value").alias("line"))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
+
+
+def from_rows(spark: SparkSession, rows: list, schema: str, partitions: int | None = None
+              ) -> DataFrame:
+    """Distribute an in-memory collection (for small control data and tests)."""
+    df = spark.createDataFrame(rows, schema)
+    return df.repartition(partitions) if partitions else df

@@ -141,6 +141,77 @@ def count_last_seen_changes(messages: DataFrame, topic: str = "topic_a") -> Data
         "Append", "None"))
 
 
+_LEFT_ROW = StructType([StructField("kafka_partition", IntegerType()),
+                        StructField("msg_offset", LongType()), StructField("name", StringType())])
+_RIGHT_ROW = StructType([StructField("kafka_partition", IntegerType()),
+                         StructField("msg_offset", LongType()), StructField("age", IntegerType())])
+LEFT_JOIN_CHANGES = ("kind string, a_partition int, a_offset bigint, idA int, name string, "
+                     "b_partition int, b_offset bigint, idB int, age int")
+
+
+class UnboundedLeftJoinProcessor(StatefulProcessor):
+    """Stream left join without retention, as a changelog.
+
+    A left message with no partner yet emits a NULL-padded row (``+I``); the first
+    partner retracts it (``-D``) and every pair is added (``+I``).  Both sides are
+    kept in list state per id, so the state grows with the messages, as the join
+    has no time bound.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.lefts = handle.getListState("lefts", _LEFT_ROW)
+        self.rights = handle.getListState("rights", _RIGHT_ROW)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
+                        ) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(
+            ["publish_time", "kafka_partition", "msg_offset"], kind="stable")
+        lefts = [tuple(x) for x in self.lefts.get()] if self.lefts.exists() else []
+        rights = [tuple(x) for x in self.rights.get()] if self.rights.exists() else []
+        new_lefts, new_rights, out = [], [], []
+        k = int(key[0])
+
+        def row(kind, left, right):
+            pad = (None, None, None, None)
+            other = (right[0], right[1], k, right[2]) if right is not None else pad
+            return (kind, left[0], left[1], k, left[2], *other)
+
+        for rec in batch.itertuples(index=False):
+            if rec.side == "a":
+                left = (int(rec.kafka_partition), int(rec.msg_offset), _py(rec.name))
+                if rights:
+                    out.extend(row("+I", left, r) for r in rights)
+                else:
+                    out.append(row("+I", left, None))
+                lefts.append(left)
+                new_lefts.append(left)
+            else:
+                age = _py(rec.age)
+                right = (int(rec.kafka_partition), int(rec.msg_offset),
+                         None if age is None else int(age))
+                if not rights:
+                    out.extend(row("-D", left, None) for left in lefts)
+                out.extend(row("+I", left, right) for left in lefts)
+                rights.append(right)
+                new_rights.append(right)
+        if new_lefts:
+            self.lefts.appendList(new_lefts)
+        if new_rights:
+            self.rights.appendList(new_rights)
+        if out:
+            cols = [c.split()[0] for c in LEFT_JOIN_CHANGES.split(", ")]
+            yield pd.DataFrame(out, columns=cols, dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+def left_join_changes(messages: DataFrame) -> DataFrame:
+    """Changelog of ``topic_a LEFT JOIN topic_b ON id`` over every message pair."""
+    return (usable_sides(messages).groupBy("id").transformWithStateInPandas(
+        UnboundedLeftJoinProcessor(), StructType.fromDDL(LEFT_JOIN_CHANGES), "Append", "None"))
+
+
 def usable_sides(messages: DataFrame, left_topic: str = "topic_a",
                  right_topic: str = "topic_b") -> DataFrame:
     """Left and right messages that are JSON objects with an integer id, tagged by side."""
