@@ -17,8 +17,10 @@ def ordered_positions(df: DataFrame, group: str, order: list[str], name: str = "
     partition's starting offset inside its group.  ``order`` should end in a
     unique column so that a run of equal values can still be split.
     """
-    ranged = (df.repartitionByRange(partitions, group, *order) if partitions
-              else df.repartitionByRange(group, *order))
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # shuffle, so both branches below see the same partition numbers.
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, *order)
     tagged = ranged.withColumn("_part", F.spark_partition_id())
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)) - 1)
