@@ -98,3 +98,15 @@ def test_code_label_sql_function(spark):
     got = spark.sql("SELECT code_label(10, 'ops') a, code_label(NULL, NULL) b, "
                     "code_label(5, ' Eng') c").first()
     assert (got.a, got.b, got.c) == ("10-ops", "null-null", "5- Eng")
+
+
+def test_word_count_from_folder_equals_table(spark, sf001, tmp_path):
+    # Land the text_files table as real files, then count from the folder.
+    rows = spark.read.parquet(os.path.join(sf001, "text_files.parquet")).collect()
+    for r in rows:
+        target = tmp_path / r.path.removeprefix("file:/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r.content))
+    got = {r.word: r["count"] for r in q.word_count_folder(spark, str(tmp_path)).collect()}
+    want = {r.word: r["count"] for r in q.word_count(spark, sf001).collect()}
+    assert got == want

@@ -31,6 +31,12 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return tf.tokens(text_files(spark, folder)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Word count straight from a folder of text files, splitting large files across tasks."""
+    return (tf.line_tokens_of(tf.read_text_lines(spark, root))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+
+
 def write_word_count(counts: DataFrame, out_dir: str) -> None:
     """Write ``word<TAB>count`` lines into a folder that must not exist yet."""
     write_lines(counts, out_dir, ["word", "count"], sep="\t", mode="errorifexists")

@@ -59,3 +59,22 @@ def tokens(files: DataFrame) -> DataFrame:
 def line_tokens(files: DataFrame) -> DataFrame:
     """One row per line with its token array: ``path, line_no, tokens``."""
     return lines(files).select("path", "line_no", space_tokens("line").alias("tokens"))
+
+
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every file under ``root`` via Spark's text source: ``path, line``.
+
+    Large files are split across tasks (``spark.sql.files.maxPartitionBytes``),
+    so this is the reader for jobs that need tokens but not line numbers.  Lines
+    end at ``\\n``; one ``\\r`` before it is removed; a final ``\\n`` does not
+    start another line.
+    """
+    df = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+          .text(root))
+    return df.select(F.col("_metadata.file_path").alias("path"),
+                     F.regexp_replace("value", "\r$", "").alias("line"))
+
+
+def line_tokens_of(lines_df: DataFrame) -> DataFrame:
+    """One row per token of a ``line`` column (no positions)."""
+    return lines_df.select(F.explode(space_tokens("line")).alias("word"))
