@@ -100,7 +100,7 @@ def cdc_insert_json(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.insert_json(yield_envelopes(spark, folder))
 
 
-# Reference formulations in DuckDB SQL over the same tables, used by the tests.
+# Independent formulations in DuckDB SQL over the same tables, used by the tests.
 # They replay the log with a ranking window instead of an aggregate.
 _CURRENT_YIELD_RECORDS_SQL = """
 WITH e AS (

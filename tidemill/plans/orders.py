@@ -92,7 +92,7 @@ def write_url_routes(routed: DataFrame, out_dir: str) -> None:
     write_routed(routed, out_dir, "route", "line", ["pos"])
 
 
-# Reference formulations in DuckDB SQL over the same tables, used by the tests.
+# Independent formulations in DuckDB SQL over the same tables, used by the tests.
 _ORDERS_SQL = """
 SELECT file_name, line_no, f[1] AS id, f[2] AS pd_id, TRY_CAST(f[3] AS INTEGER) AS amount
 FROM (SELECT *, string_split(line, chr(9)) AS f FROM order_lines)

@@ -77,7 +77,7 @@ def production_offset_window(spark: SparkSession, folder: str, size: int = 86400
                          F.count(F.lit(1)).alias("record_count")], offset=offset)
 
 
-# Reference formulations in DuckDB SQL over the same tables, used by the tests.
+# Independent formulations in DuckDB SQL over the same tables, used by the tests.
 VALID_PRODUCTION_SQL = """
 WITH p AS (SELECT seq, string_split(line, ',') AS f FROM production_lines)
 SELECT seq, TRY_CAST(f[1] AS INTEGER) AS id, f[2] AS name, TRY_CAST(f[3] AS INTEGER) AS quantity,

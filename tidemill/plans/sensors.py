@@ -246,7 +246,7 @@ def sensor_stream_inner_join(spark: SparkSession, folder: str, within: int = 10)
     return pairs.select("reading_seq", "name_seq", "id", "vc", "name")
 
 
-# Reference formulations in DuckDB SQL over the same tables, used by the tests.
+# Independent formulations in DuckDB SQL over the same tables, used by the tests.
 VALID_READINGS_SQL = """
 WITH p AS (SELECT seq, string_split(line, ',') AS f FROM sensor_lines)
 SELECT seq, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INTEGER) AS vc

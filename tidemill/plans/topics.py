@@ -154,7 +154,7 @@ def processing_time_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return topic_a(spark, folder).withColumn("proc_time", F.current_timestamp())
 
 
-# Reference formulations in DuckDB SQL over the same tables, used by the tests.
+# Independent formulations in DuckDB SQL over the same tables, used by the tests.
 _USABLE_SQL = """
 SELECT kafka_partition, msg_offset, publish_time,
        CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS INTEGER) END AS id,

@@ -87,7 +87,7 @@ def approx_word_heavy_hitters(spark: SparkSession, folder: str, k: int = 100) ->
     return heavy_hitters(tf.tokens(text_files(spark, folder)), "word", k)
 
 
-# Reference formulations in DuckDB SQL over the same tables, used by the tests.
+# Independent formulations in DuckDB SQL over the same tables, used by the tests.
 LINES_SQL = """
 WITH f AS (SELECT path, decode(content) AS t FROM text_files),
 s AS (SELECT path, t, string_split(t, chr(10)) AS parts FROM f),

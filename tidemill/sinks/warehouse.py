@@ -4,7 +4,7 @@ Each micro-batch is loaded under the label ``<prefix>_<batch_id>``.  A label
 that is already loaded is skipped, so a batch replayed after a restart is not
 loaded twice.  The default loader lands each label as a parquet folder whose
 ``_SUCCESS`` marker records the completed load; another loader (for example a
-warehouse's HTTP stream load) can be passed in with the same contract.
+warehouse's HTTP stream load) can be passed in with the same interface.
 """
 
 from __future__ import annotations
