@@ -48,3 +48,38 @@ def test_append_windows_match_batch_when_nothing_is_late(spark, sf001):
     q.stop()
     got = spark.read.parquet(out).filter(F.col("window_start") < "2100-01-01").drop("n")
     assert_same(got, sensors.TUMBLING_SUM_SQL, sf001)
+
+
+def test_production_event_windows_match_batch_in_arrival_order(spark, sf001):
+    from tidemill.plans import production
+    work = tempfile.mkdtemp(prefix="tidemill-prod-")
+    src, out, ckpt = (os.path.join(work, n) for n in ("src", "out", "ckpt"))
+    # One file per arrival slice, so the watermark advances between micro-batches.
+    _land_lines(spark, sf001, "production_lines", src, 12)
+    # A far-future record closes the last windows (made up for the test).
+    spark.createDataFrame([(10**15, "1,sentinel,1,2099-01-01 00:00:00")], "seq bigint, line string") \
+        .coalesce(1).write.parquet(os.path.join(src, "zz_sentinel"))
+    q = sw.start_production_windows(spark, src + "/*", out, ckpt, max_files_per_trigger=1)
+    q.awaitTermination(300)
+    q.stop()
+    got = spark.read.parquet(out).filter(F.col("name") != "sentinel")
+    want = production.production_event_window_sum(spark, sf001)
+    # A stream drops late rows only per micro-batch, so it keeps at least what the
+    # per-record batch rule keeps; every window the batch job emits must be there.
+    missing = want.select("name", "window_start").subtract(got.select("name", "window_start"))
+    assert missing.count() == 0
+
+
+def test_processing_stats_stream_runs(spark, sf001):
+    from tidemill.sources.lines import parse_production
+    work = tempfile.mkdtemp(prefix="tidemill-proc-")
+    src = os.path.join(work, "src")
+    _land_lines(spark, sf001, "production_lines", src, 2)
+    stats = sw.production_processing_stats(parse_production(sw.line_stream(spark, src + "/*")).valid)
+    q = (stats.writeStream.outputMode("update").format("memory").queryName("proc_stats")
+         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    q.stop()
+    total = spark.table("proc_stats").groupBy().sum("record_count").first()[0]
+    assert total == parse_production(spark.read.parquet(
+        os.path.join(sf001, "production_lines.parquet"))).valid.count()

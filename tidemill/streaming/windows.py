@@ -1,4 +1,5 @@
-"""Sensor line streams: event time, watermarked windows, early firing and a stream join.
+"""Sensor and production line streams: event time, watermarked windows, early
+firing, processing-time windows and a time-bounded stream join.
 
 Event time must be a TIMESTAMP (not TIMESTAMP_NTZ) for ``withWatermark``; the
 session zone is UTC, so the wall times match the batch jobs' NTZ values.
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.sources.lines import parse_readings, parse_sensor_names
+from tidemill.sources.lines import parse_production, parse_readings, parse_sensor_names
 
 LINES_SCHEMA = "seq bigint, line string"
 
@@ -113,3 +114,47 @@ def start_sensor_join(spark: SparkSession, readings_dir: str, names_dir: str, si
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
+
+
+def production_event_windows(records: DataFrame, size_seconds: int = 10,
+                             delay_seconds: int = 5) -> DataFrame:
+    """Event-time window totals per product name under a watermark (append mode).
+
+    Each window is dated by its first arriving record; records behind the
+    watermark once their window has closed are dropped by Spark.
+    """
+    timed = (records.withColumn("event_time", F.col("date").cast("timestamp"))
+             .withWatermark("event_time", f"{delay_seconds} seconds"))
+    return (timed.groupBy("name", F.window("event_time", f"{size_seconds} seconds").alias("w"))
+            .agg(F.min_by("date", "seq").alias("_first"),
+                 F.sum(F.col("quantity").cast("bigint")).alias("total"))
+            .select("name", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                    F.to_date("_first").alias("first_date"), "total"))
+
+
+def production_processing_stats(records: DataFrame, size_seconds: int = 5) -> DataFrame:
+    """Per name, record date and processing-time window: sum, count and the last
+    arrived record's id and time (update mode; processing time has no watermark)."""
+    stamped = records.withColumn("_proc", F.current_timestamp())
+    return (stamped.groupBy("name", F.to_date("date").alias("records_date"),
+                            F.window("_proc", f"{size_seconds} seconds").alias("w"))
+            .agg(F.sum(F.col("quantity").cast("bigint")).alias("sum_quantity"),
+                 F.count(F.lit(1)).alias("record_count"),
+                 F.max_by(F.struct("id", "date"), "seq").alias("_last"))
+            .select("name", "records_date", F.col("w.start").alias("window_start"),
+                    "sum_quantity", "record_count", F.col("_last.id").alias("last_id"),
+                    F.col("_last.date").alias("last_date")))
+
+
+def start_production_windows(spark: SparkSession, source_dir: str, sink_dir: str,
+                             checkpoint_dir: str, size_seconds: int = 10,
+                             delay_seconds: int = 5, available_now: bool = True,
+                             max_files_per_trigger: int | None = None):
+    """Event-time window totals of a production line stream, appended as windows close."""
+    records = parse_production(line_stream(spark, source_dir, max_files_per_trigger)).valid
+    writer = (production_event_windows(records, size_seconds, delay_seconds).writeStream
+              .outputMode("append").format("parquet").option("path", sink_dir)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds")
+    return writer.start()
