@@ -90,3 +90,35 @@ def test_value_counts_hot_key_small_chunks(spark):
         hist = seen.setdefault(key, {})
         hist[vc] = hist.get(vc, 0) + 1
         assert got[seq] == hist
+
+
+def _ttl_brute(rows, ttl):
+    state, out = {}, {}
+    for seq, key, ts, vc in sorted(rows):
+        entries = state.setdefault(key, {})
+        for level in [k for k, (_, last) in entries.items() if ts - last >= ttl]:
+            del entries[level]
+        entries[vc] = (entries.get(vc, (0, 0))[0] + 1, ts)
+        out[seq] = {k: c for k, (c, _) in entries.items()}
+    return out
+
+
+def test_ttl_counts_split_match_brute_force(spark):
+    import random
+    from tidemill.operators.running import running_value_counts_ttl
+    rng = random.Random(5)
+    rows, t = [], 1_000_000
+    for i in range(700):
+        t += rng.randint(0, 40)
+        key = "hot" if rng.random() < 0.7 else rng.choice(["a", "b"])
+        ts = t - (rng.randint(0, 30) if rng.random() < 0.1 else 0)
+        if key == "b" and rng.random() < 0.05:
+            ts = t - 500  # a reading far behind, beyond the time to live (made up)
+        rows.append((i * 10, key, ts, rng.randint(0, 5)))
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
+    ttl = 300
+    fallback = lambda late: q._ttl_sequential(late, ttl)
+    got = {r.seq: r.counts for r in running_value_counts_ttl(
+        df, "id", "vc", "ts", ttl, chunk_rows=8, bucket_seconds=60, span=512,
+        fallback=fallback).collect()}
+    assert got == _ttl_brute(rows, ttl)

@@ -127,7 +127,27 @@ def _ttl_step(ttl: int):
 
 
 def state_ttl_histogram(spark: SparkSession, folder: str, ttl_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Running per-level counts where an entry expires ``ttl_seconds`` after its last write."""
+    """Running per-level counts where an entry expires ``ttl_seconds`` after its last write.
+
+    Split by chunks of each sensor's rows (see ``running_value_counts_ttl``); a
+    sensor with a reading ``ttl`` behind its running maximum time takes the
+    sequential pass instead.
+    """
+    r = readings(spark, folder).select("seq", "id", "ts", "vc")
+    return (run.running_value_counts_ttl(r, "id", "vc", "ts", ttl_seconds, name="counts",
+                                         fallback=lambda late: _ttl_sequential(late, ttl_seconds))
+            .select("seq", "id", "counts"))
+
+
+def _ttl_sequential(rows: DataFrame, ttl_seconds: int) -> DataFrame:
+    return (run.keyed_sequential_scan(rows.select("seq", "id", "ts", "vc"), "id", ["seq"],
+                                      _ttl_step(ttl_seconds), HISTOGRAM_SCHEMA, dict)
+            .join(rows.select("seq", "ts", "vc"), "seq"))
+
+
+def state_ttl_histogram_sequential(spark: SparkSession, folder: str,
+                                   ttl_seconds: int = DAY_SECONDS) -> DataFrame:
+    """The same histogram from one sequential pass per sensor, for comparison."""
     r = readings(spark, folder).select("seq", "id", "ts", "vc")
     return run.keyed_sequential_scan(r, "id", ["seq"], _ttl_step(ttl_seconds), HISTOGRAM_SCHEMA,
                                      dict)
