@@ -83,3 +83,25 @@ def test_processing_stats_stream_runs(spark, sf001):
     total = spark.table("proc_stats").groupBy().sum("record_count").first()[0]
     assert total == parse_production(spark.read.parquet(
         os.path.join(sf001, "production_lines.parquet"))).valid.count()
+
+
+def test_running_streams_equal_batch(spark, sf001):
+    from tidemill.sources.lines import parse_readings
+    from tidemill.streaming import running as sr
+    work = tempfile.mkdtemp(prefix="tidemill-running-")
+    src = os.path.join(work, "src")
+    _land_lines(spark, sf001, "sensor_lines", src, 4)
+    jobs = {"level": (sr.running_level_stream, sensors.running_level),
+            "top3": (sr.running_top3_stream, sensors.running_top3),
+            "hist": (sr.running_histogram_stream, sensors.running_histogram),
+            "ttl": (sr.ttl_histogram_stream, sensors.state_ttl_histogram)}
+    for name, (stream_job, batch_job) in jobs.items():
+        readings = parse_readings(sw.line_stream(spark, src + "/*", 1)).valid
+        q = (stream_job(readings).writeStream.format("memory").queryName(f"run_{name}")
+             .option("checkpointLocation", os.path.join(work, f"ckpt_{name}"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination(300)
+        q.stop()
+        got = sorted(tuple(r) for r in spark.table(f"run_{name}").collect())
+        want = sorted(tuple(r) for r in batch_job(spark, sf001).collect())
+        assert got == want, name
