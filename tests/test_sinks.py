@@ -50,3 +50,46 @@ def test_merge_statement_shape():
     assert "t.product_id = s.product_id AND t.records_date = s.records_date" in sql
     assert "WHEN MATCHED AND s._delete = TRUE THEN DELETE" in sql
     assert "UPDATE SET sum_num = s.sum_num, sum_count = s.sum_count" in sql
+
+
+def test_fan_out_sends_changes_to_every_output(spark, sf001):
+    from tidemill.sinks.fanout import fan_out, files_output
+    work = tempfile.mkdtemp(prefix="tidemill-fan-")
+    seen = {}
+    changes = outputs.fan_out_sinks(spark, sf001)
+    fan_out(changes, {"files": files_output(os.path.join(work, "json")),
+                      "count": lambda df: seen.update(n=df.count(),
+                                                      labels={r.label for r in df.select("label").distinct().collect()})})
+    written = spark.read.json(os.path.join(work, "json"))
+    assert written.count() == changes.count() == seen["n"]
+    assert seen["labels"] == {"count"}
+    assert set(written.columns) >= {"is_add", "row", "label"}
+
+
+def test_checkpoint_dir_is_registered_once(spark):
+    from tidemill.session import checkpoint_dir
+    first = checkpoint_dir(spark)
+    assert first and checkpoint_dir(spark) == first
+    df = spark.range(10)
+    df.checkpoint(eager=True)
+
+
+def test_folder_readers_match_tables(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from tidemill.sources import tagged
+    from tidemill.sources.textfiles import file_inventory, read_text_folder
+    for table in ("order_lines", "product_lines"):
+        rows = spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).orderBy(
+            "file_name", "line_no").collect()
+        files = {}
+        for r in rows:
+            files.setdefault(r.file_name, []).append(r.line)
+        for name, lines in files.items():
+            (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from_folder = tagged.scan(tagged.lines_of_folder(spark, str(tmp_path))).valid
+    from tidemill.plans import orders
+    want = orders.tagged_file_scan(spark, sf001)
+    assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, want.collect()))
+    inventory = file_inventory(read_text_folder(spark, str(tmp_path)))
+    assert inventory.count() == len(list(tmp_path.iterdir()))
+    assert inventory.filter(F.col("size") <= 0).count() == 0

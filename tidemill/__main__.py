@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--format", default="parquet")
     run.add_argument("--mode", default="errorifexists")
     run.add_argument("--master", default=None)
+    run.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}\t{doc}")
         return
     from tidemill.session import build_session
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master,
+                          extra_conf={"spark.ui.enabled": "true" if args.ui else "false"})
     df = available[args.job](spark, args.tables)
     df.write.mode(args.mode).format(args.format).save(args.out)
 
