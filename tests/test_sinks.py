@@ -93,3 +93,13 @@ def test_folder_readers_match_tables(spark, sf001, tmp_path):
     inventory = file_inventory(read_text_folder(spark, str(tmp_path)))
     assert inventory.count() == len(list(tmp_path.iterdir()))
     assert inventory.filter(F.col("size") <= 0).count() == 0
+
+
+def test_merge_into_sql_shape():
+    from tidemill.sinks.upsert import merge_into_sql
+    sql = merge_into_sql("mirror", "changes", ["id"], ["id", "emp_name", "dept_code"])
+    assert sql == ("MERGE INTO mirror t USING changes s ON t.id = s.id "
+                   "WHEN MATCHED AND s._delete THEN DELETE "
+                   "WHEN MATCHED THEN UPDATE SET t.emp_name = s.emp_name, t.dept_code = s.dept_code "
+                   "WHEN NOT MATCHED AND NOT s._delete THEN INSERT (id, emp_name, dept_code) "
+                   "VALUES (s.id, s.emp_name, s.dept_code)")

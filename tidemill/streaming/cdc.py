@@ -212,8 +212,15 @@ def read_daily_statistics(spark: SparkSession, target_root: str) -> DataFrame:
 
 def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root: str,
                  checkpoint_dir: str, db: str, table: str, key: str = "id",
-                 available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Mirror a captured table into an upsert table keyed by ``key`` (deletes remove rows)."""
+                 available_now: bool = True, max_files_per_trigger: int | None = None,
+                 apply=None):
+    """Mirror a captured table into an upsert table keyed by ``key`` (deletes remove rows).
+
+    ``apply(changes, batch_id)`` receives one row per changed key with a ``_delete``
+    flag; the default rewrites a ``VersionedTable`` snapshot at ``target_root``.
+    For large tables pass ``sinks.upsert.merge_into`` (Delta/Iceberg ``MERGE``) or
+    a ``sinks.jdbc.upsert_jdbc`` wrapper, which touch only the changed keys.
+    """
     fields = _image_fields(row_ddl)
     envelopes = cdc.of_table(
         cdc.read_envelope_stream(spark, source_dir, row_ddl, max_files_per_trigger), db, table)
@@ -229,7 +236,10 @@ def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root
                 .select(*[F.col(f"_l.{n}").alias(n) for n, _ in fields],
                         (F.col("_l.weight") < 0).alias("_delete"), F.col("key").alias("_k")))
         last = last.withColumn(key, F.coalesce(F.col(key), F.col("_k"))).drop("_k")
-        target.upsert(last, batch_id)
+        if apply is None:
+            target.upsert(last, batch_id)
+        else:
+            apply(last, batch_id)
 
     writer = (changes.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
