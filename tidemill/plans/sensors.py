@@ -90,15 +90,6 @@ def reading_jump_alerts(spark: SparkSession, folder: str, threshold: int = 10) -
 HISTOGRAM_SCHEMA = "seq bigint, id string, counts map<int,bigint>"
 
 
-def _histogram_step(state: dict, rows: pd.DataFrame):
-    out = []
-    for seq, vc in zip(rows["seq"].tolist(), rows["vc"].tolist()):
-        state[vc] = state.get(vc, 0) + 1
-        out.append(dict(state))
-    return state, pd.DataFrame({"seq": rows["seq"].values, "id": rows["id"].values,
-                                "counts": out})
-
-
 def running_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Count of each distinct level seen so far per sensor, for every reading."""
     r = readings(spark, folder).select("seq", "id", "vc")
@@ -108,22 +99,7 @@ def running_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def running_histogram_sequential(spark: SparkSession, folder: str) -> DataFrame:
     """The same histogram from a keyed sequential scan (one pass per sensor), for comparison."""
     r = readings(spark, folder).select("seq", "id", "vc")
-    return run.keyed_sequential_scan(r, "id", ["seq"], _histogram_step, HISTOGRAM_SCHEMA, dict)
-
-
-def _ttl_step(ttl: int):
-    def step(state: dict, rows: pd.DataFrame):
-        out = []
-        for ts, vc in zip(rows["ts"].tolist(), rows["vc"].tolist()):
-            expired = [k for k, (_, last) in state.items() if ts - last >= ttl]
-            for k in expired:
-                del state[k]
-            count = state.get(vc, (0, ts))[0] + 1
-            state[vc] = (count, ts)
-            out.append({k: c for k, (c, _) in state.items()})
-        return state, pd.DataFrame({"seq": rows["seq"].values, "id": rows["id"].values,
-                                    "counts": out})
-    return step
+    return run.keyed_sequential_scan(r, "id", ["seq"], run.histogram_step, HISTOGRAM_SCHEMA, dict)
 
 
 def state_ttl_histogram(spark: SparkSession, folder: str, ttl_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -141,7 +117,7 @@ def state_ttl_histogram(spark: SparkSession, folder: str, ttl_seconds: int = DAY
 
 def _ttl_sequential(rows: DataFrame, ttl_seconds: int) -> DataFrame:
     return (run.keyed_sequential_scan(rows.select("seq", "id", "ts", "vc"), "id", ["seq"],
-                                      _ttl_step(ttl_seconds), HISTOGRAM_SCHEMA, dict)
+                                      run.ttl_histogram_step(ttl_seconds), HISTOGRAM_SCHEMA, dict)
             .join(rows.select("seq", "ts", "vc"), "seq"))
 
 
@@ -149,8 +125,8 @@ def state_ttl_histogram_sequential(spark: SparkSession, folder: str,
                                    ttl_seconds: int = DAY_SECONDS) -> DataFrame:
     """The same histogram from one sequential pass per sensor, for comparison."""
     r = readings(spark, folder).select("seq", "id", "ts", "vc")
-    return run.keyed_sequential_scan(r, "id", ["seq"], _ttl_step(ttl_seconds), HISTOGRAM_SCHEMA,
-                                     dict)
+    return run.keyed_sequential_scan(r, "id", ["seq"], run.ttl_histogram_step(ttl_seconds),
+                                     HISTOGRAM_SCHEMA, dict)
 
 
 def tumbling_first(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemill.operators.running import histogram_step, level_step, top3_step, ttl_histogram_step
+
 _STATE = StructType([StructField("json", StringType())])
 
 
@@ -54,53 +56,6 @@ def running_stream(df: DataFrame, key: str, order: str, step: Callable, schema:
         StructType.fromDDL(schema), "Append", "None")
 
 
-def level_step(state: dict, rows: pd.DataFrame):
-    """Running total of ``vc``; state ``{"sum": int}``."""
-    total, out = state["sum"], []
-    for vc in rows["vc"].tolist():
-        total += int(vc)
-        out.append(total)
-    state["sum"] = total
-    return state, pd.DataFrame({"seq": rows["seq"].values, "id": rows["id"].values,
-                                "level": out}, dtype=object)
-
-
-def top3_step(state: list, rows: pd.DataFrame):
-    """The three largest levels so far, descending; state is that list."""
-    out = []
-    for vc in rows["vc"].tolist():
-        state = sorted(state + [int(vc)], reverse=True)[:3]
-        out.append(list(state))
-    return state, pd.DataFrame({"seq": rows["seq"].values, "id": rows["id"].values,
-                                "top3": out}, dtype=object)
-
-
-def histogram_step(state: dict, rows: pd.DataFrame):
-    """Count of each level so far; state maps level -> count."""
-    out = []
-    for vc in rows["vc"].tolist():
-        state[int(vc)] = state.get(int(vc), 0) + 1
-        out.append(dict(state))
-    return state, pd.DataFrame({"seq": rows["seq"].values, "id": rows["id"].values,
-                                "counts": out}, dtype=object)
-
-
-def ttl_histogram_step(ttl: int):
-    """Counts per level where an entry expires ``ttl`` after its last write;
-    state maps level -> [count, last_write]."""
-    def step(state: dict, rows: pd.DataFrame):
-        out = []
-        for ts, vc in zip(rows["ts"].tolist(), rows["vc"].tolist()):
-            ts, vc = int(ts), int(vc)
-            for level in [k for k, (_, last) in state.items() if ts - last >= ttl]:
-                del state[level]
-            state[vc] = [state.get(vc, [0, ts])[0] + 1, ts]
-            out.append({k: c for k, (c, _) in state.items()})
-        return state, pd.DataFrame({"seq": rows["seq"].values, "id": rows["id"].values,
-                                    "counts": out}, dtype=object)
-    return step
-
-
 def _int_keys(d: dict) -> dict:
     return {int(k): v for k, v in d.items()}
 
