@@ -8,10 +8,11 @@ file is split by the task that read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import content_line_structs, content_lines, space_tokens
+from tidemill.operators.scan import Scan, prefix_scan
 
 
 def read_text_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -38,16 +39,22 @@ def lines(files: DataFrame) -> DataFrame:
                 .withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
-def lines_with_offsets(files: DataFrame) -> DataFrame:
-    """Lines with the byte offset at which each starts (CRLF counts two bytes)."""
+def lines_with_offsets(files: DataFrame, lines_per_block: int = 4096) -> DataFrame:
+    """Lines with the byte offset at which each starts (CRLF counts two bytes).
+
+    The offset is a running sum of the raw line lengths per file, split into
+    blocks of lines so a very large file is summed by many tasks.
+    """
     exploded = files.select("path", F.posexplode(content_line_structs("content"))
-                            .alias("line_no", "l"))
-    before = Window.partitionBy("path").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return exploded.select(
+                            .alias("line_no", "l")).select(
         "path", F.col("line_no").cast("bigint").alias("line_no"),
-        F.coalesce(F.sum("l.raw_bytes").over(before), F.lit(0)).cast("bigint").alias("byte_offset"),
-        F.col("l.line").alias("line"))
+        F.col("l.line").alias("line"), F.col("l.raw_bytes").alias("_raw"))
+    scanned = prefix_scan(exploded, ["path"], ["line_no"],
+                          [Scan("_before", "sum", F.col("_raw"), exclusive=True)],
+                          [F.floor(F.col("line_no") / lines_per_block)])
+    return scanned.select("path", "line_no",
+                          F.coalesce("_before", F.lit(0)).cast("bigint").alias("byte_offset"),
+                          "line")
 
 
 def tokens(files: DataFrame) -> DataFrame:
