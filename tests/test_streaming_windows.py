@@ -105,3 +105,21 @@ def test_running_streams_equal_batch(spark, sf001):
         got = sorted(tuple(r) for r in spark.table(f"run_{name}").collect())
         want = sorted(tuple(r) for r in batch_job(spark, sf001).collect())
         assert got == want, name
+
+
+def test_first_per_window_stream_equals_batch(spark, sf001):
+    from tidemill.sources.lines import parse_readings
+    work = tempfile.mkdtemp(prefix="tidemill-first-")
+    src = os.path.join(work, "src")
+    _land_lines(spark, sf001, "sensor_lines", src, 3)
+    spark.createDataFrame([(10**15, "ws_0001,4102444800,1")], "seq bigint, line string") \
+        .coalesce(1).write.parquet(os.path.join(src, "zz_sentinel"))
+    readings = sw.with_event_time(parse_readings(sw.line_stream(spark, src + "/*", 1)).valid,
+                                  400 * 86400)
+    q = (sw.first_per_window(readings).writeStream.outputMode("append").format("memory")
+         .queryName("first_win").option("checkpointLocation", os.path.join(work, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    q.stop()
+    got = spark.table("first_win").filter(F.col("window_start") < "2100-01-01")
+    assert_same(got, sensors.TUMBLING_FIRST_SQL, sf001)

@@ -158,3 +158,22 @@ def start_production_windows(spark: SparkSession, source_dir: str, sink_dir: str
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
+
+
+def first_per_window(readings: DataFrame, size_seconds: int = 10) -> DataFrame:
+    """The earliest-arriving reading per sensor and event-time window (append mode)."""
+    return (readings.groupBy("id", F.window("event_time", f"{size_seconds} seconds").alias("w"))
+            .agg(F.min_by(F.struct("seq", "vc"), "seq").alias("_first"))
+            .select("id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                    F.col("_first.seq").alias("first_seq"), F.col("_first.vc").alias("vc")))
+
+
+def unkeyed_window_totals(readings: DataFrame, size_seconds: int = 10) -> DataFrame:
+    """Totals across all sensors per event-time window, with an approximate sensor count
+    (a streaming aggregate cannot count distinct values exactly)."""
+    return (readings.groupBy(F.window("event_time", f"{size_seconds} seconds").alias("w"))
+            .agg(F.sum(F.col("vc").cast("bigint")).alias("sum_vc"), F.count(F.lit(1)).alias("n"),
+                 F.approx_count_distinct("id").alias("sensors"))
+            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "sum_vc", "n",
+                    "sensors"))
