@@ -80,3 +80,35 @@ def test_prefix_scan_matches_brute_force(spark, rows, span):
         s, n, mx = acc.get(k, (0, 0, None))
         assert got[seq] == (s + v, n + 1, mx)
         acc[k] = (s + v, n + 1, v if mx is None else max(mx, v))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "x"]), st.integers(0, 120)), max_size=40),
+       st.lists(st.tuples(st.sampled_from(["hot", "x", "y"]), st.integers(0, 120)), max_size=40),
+       st.integers(1, 15))
+def test_interval_join_matches_all_pairs_within(spark, left, right, within):
+    from tidemill.operators.joins import interval_join
+    l_rows = [(i, k, t) for i, (k, t) in enumerate(left)]
+    r_rows = [(i, k, t) for i, (k, t) in enumerate(right)]
+    ldf = spark.createDataFrame(l_rows, "li int, k string, lt bigint")
+    rdf = spark.createDataFrame(r_rows, "ri int, rk string, rt bigint")
+    got = sorted((r.li, r.ri) for r in interval_join(ldf, rdf, "k", "rk", "lt", "rt", within)
+                 .select("li", "ri").collect())
+    want = sorted((li, ri) for li, lk, lt in l_rows for ri, rk, rt in r_rows
+                  if lk == rk and abs(lt - rt) <= within)
+    assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["", "x", "xy", "é", "z"])),
+                min_size=1, max_size=60), st.integers(1, 7))
+def test_ordered_positions_are_dense_and_sorted(spark, rows, parts):
+    from tidemill.operators.ranking import ordered_positions
+    data = [(i, g, s) for i, (g, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq bigint, g string, s string")
+    out = ordered_positions(df, "g", ["s", "seq"], partitions=parts).collect()
+    for g in ("a", "b"):
+        mine = sorted((r.pos, r.s.encode("utf-8"), r.seq) for r in out if r.g == g)
+        assert [p for p, _, _ in mine] == list(range(len(mine)))
+        assert [(b, q) for _, b, q in mine] == sorted((s.encode("utf-8"), q)
+                                                      for q, gg, s in data if gg == g)
