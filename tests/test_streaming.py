@@ -96,3 +96,31 @@ def test_daily_statistics_stream_labels_window_end(spark, sf001):
     q.stop()
     assert_same(stream.read_daily_statistics(spark, target), cdc_yield.DAILY_WINDOW_TOTALS_SQL,
                 sf001)
+
+
+def test_enrich_with_department_control_state(spark, sf001):
+    from tidemill.plans import staff
+    from tidemill.streaming import staff as staff_stream
+    work = tempfile.mkdtemp(prefix="tidemill-enrich-")
+    dirs = {n: os.path.join(work, n) for n in ("emp_src", "dept_src", "target", "ckpt", "ckpt2",
+                                               "out")}
+    for table, src in (("staff_log", dirs["emp_src"]), ("dept_log", dirs["dept_src"])):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).coalesce(1) \
+            .write.parquet(os.path.join(src, "p0"))
+    q = staff_stream.start_staff_jobs(spark, dirs["emp_src"] + "/*", dirs["dept_src"] + "/*",
+                                      dirs["target"], dirs["ckpt"])
+    q.awaitTermination(600)
+    q.stop()
+    q = staff_stream.start_enrich_with_departments(spark, dirs["emp_src"] + "/*", dirs["target"],
+                                                   dirs["out"], dirs["ckpt2"])
+    q.awaitTermination(300)
+    q.stop()
+    got = {r.msg_offset: r.dept_name for r in spark.read.parquet(dirs["out"]).collect()}
+    depts = staff.current_departments(spark, sf001)
+    names = {}
+    for r in depts.orderBy("id").collect():
+        if r.dept_code is not None and r.dept_code not in names:
+            names[r.dept_code] = r.dept_name
+    changes = staff.emp_envelopes(spark, sf001).filter("after IS NOT NULL").select(
+        "msg_offset", "after.dept_code").distinct().collect()
+    assert got == {r.msg_offset: names.get(r.dept_code) for r in changes}

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import code_label
+from tidemill.operators.joins import lookup_join
 from tidemill.sinks.upsert import VersionedTable
 from tidemill.sources import cdc
 from tidemill.streaming.cdc import normalize_staged, stage_changes
@@ -124,3 +125,33 @@ def read_target(spark: SparkSession, target_root: str, name: str) -> DataFrame:
     schema = {"emp": EMP_SCHEMA, "dept": DEPT_SCHEMA, "sys_emp_dept": DENORM_SCHEMA,
               "dept_headcount": HEADCOUNT_SCHEMA}[name]
     return VersionedTable(spark, f"{target_root}/{name}", schema, []).read()
+
+
+def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_root: str,
+                                  sink_dir: str, checkpoint_dir: str,
+                                  available_now: bool = True):
+    """Enrich each employee change with the department names in force when its batch runs.
+
+    The department mirror kept by ``start_staff_jobs`` at ``target_root`` is the
+    control state: every micro-batch reads its newest snapshot, reduces it to one
+    name per code, checks its size and broadcasts it to the join.  Output rows:
+    ``msg_offset, id, dept_code, dept_name, batch_id``.
+    """
+    emp_env = cdc.of_table(cdc.read_envelope_stream(spark, staff_dir, cdc.EMPLOYEE_DDL),
+                           "hr_core", "emp")
+    changes = emp_env.filter(F.col("after").isNotNull()).select(
+        "msg_offset", F.col("after.id").alias("id"), F.col("after.dept_code").alias("dept_code"))
+    depts = VersionedTable(spark, f"{target_root}/dept", DEPT_SCHEMA, ["id"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        names = (depts.read().filter(F.col("dept_code").isNotNull()).groupBy("dept_code")
+                 .agg(F.min_by("dept_name", "id").alias("dept_name")))
+        (lookup_join(batch, names, "dept_code", "left")
+         .select("msg_offset", "id", "dept_code", "dept_name", F.lit(batch_id).alias("batch_id"))
+         .write.mode("append").parquet(sink_dir))
+
+    writer = (changes.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="5 seconds")
+    return writer.start()
