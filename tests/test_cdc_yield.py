@@ -2,7 +2,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from oracle import assert_same, assert_same_large, duck
 from tidemill.plans import cdc_yield as q
 

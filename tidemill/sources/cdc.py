@@ -46,7 +46,7 @@ def read_envelope_stream(spark: SparkSession, path: str, row_ddl: str,
     return reader.parquet(path)
 
 
-def log_position(df: DataFrame | None = None) -> Column:
+def log_position() -> Column:
     """Sortable log position ``(file, pos, row)`` of an envelope."""
     return F.struct(F.col("source.file").alias("file"), F.col("source.pos").alias("pos"),
                     F.col("source.row").alias("row"))
