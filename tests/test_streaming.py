@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from oracle import assert_same
@@ -64,9 +66,12 @@ def test_mirror_stream_equals_batch(spark, sf001):
     assert_same(got, staff.CURRENT_EMP_SQL, sf001)
 
 
-def test_staff_stream_targets_equal_batch(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_staff_stream_targets_equal_batch(spark, folder_name):
+    from conftest import DATA_ROOT
     from tidemill.plans import staff
     from tidemill.streaming import staff as staff_stream
+    sf001 = os.path.join(DATA_ROOT, folder_name)
     work = tempfile.mkdtemp(prefix="tidemill-staff-")
     dirs = {n: os.path.join(work, n) for n in ("emp_src", "dept_src", "target", "ckpt")}
     for table, src in (("staff_log", dirs["emp_src"]), ("dept_log", dirs["dept_src"])):
@@ -124,3 +129,17 @@ def test_enrich_with_department_control_state(spark, sf001):
     changes = staff.emp_envelopes(spark, sf001).filter("after IS NOT NULL").select(
         "msg_offset", "after.dept_code").distinct().collect()
     assert got == {r.msg_offset: names.get(r.dept_code) for r in changes}
+
+
+def test_daily_yield_stream_on_odd_tables(spark):
+    from conftest import DATA_ROOT
+    odd = os.path.join(DATA_ROOT, "odd")
+    work = tempfile.mkdtemp(prefix="tidemill-odd-")
+    src, target, ckpt = (os.path.join(work, n) for n in ("src", "target", "ckpt"))
+    os.makedirs(src)
+    _land_in_pieces(spark, odd, src, 4)
+    q = stream.start_daily_yield(spark, src + "/*", target, ckpt, max_files_per_trigger=1)
+    q.awaitTermination(300)
+    q.stop()
+    assert_same(stream.read_daily_yield(spark, target), cdc_yield.DAILY_YIELD_SQL, odd,
+                drop=("update_time",))

@@ -75,7 +75,8 @@ class LatestChangeProcessor(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True)
         batch = batch.sort_values(["file", "pos", "row", "after_snapshot", "msg_offset"],
                                   kind="stable")
-        keys = (int(key[0]), *[str(k) for k in key[1:]])
+        # The grouping key is (id or 0, id is NULL[, tag]); output the id itself.
+        keys = (None if bool(key[1]) else int(key[0]), *[str(k) for k in key[2:]])
         prev = self.last.get() if self.last.exists() else None
         prev = tuple(_py(v) for v in prev) if prev is not None else None
         out = []
@@ -111,8 +112,12 @@ def stage_changes(envelopes: DataFrame, row_ddl: str, key: str = "id", as_json:
     images = ([F.to_json("after").alias("a_image")] if as_json
               else [F.col(f"after.{n}").alias(f"a_{n}") for n, _ in fields])
     tags = [F.lit(tag).alias("tag")] if tag else []
+    row_key = cdc.row_key(key)
     return envelopes.select(
-        cdc.row_key(key).alias("key"), *tags, "op", "msg_offset",
+        # The state key is never NULL: a missing id is grouped as (0, true), so
+        # such changes still form one record of their own, as in batch.
+        F.coalesce(row_key, F.lit(0).cast("bigint")).alias("_kf"), row_key.isNull().alias("_kn"),
+        *tags, "op", "msg_offset",
         F.col("source.file").alias("file"), F.col("source.pos").alias("pos"),
         F.col("source.row").alias("row"), (F.col("op") != "r").alias("after_snapshot"),
         F.col("after").isNotNull().alias("has_after"), *images)
@@ -124,7 +129,7 @@ def normalize_staged(staged: DataFrame, fields: list[tuple[str, str]]) -> DataFr
     key_ddl = "key bigint" + (", tag string" if tagged else "")
     out_schema = StructType.fromDDL(
         f"{key_ddl}, weight int, " + ", ".join(f"{n} {t}" for n, t in fields))
-    return (staged.groupBy("key", *(["tag"] if tagged else []))
+    return (staged.groupBy("_kf", "_kn", *(["tag"] if tagged else []))
             .transformWithStateInPandas(LatestChangeProcessor(fields), out_schema, "Append",
                                         "None"))
 
