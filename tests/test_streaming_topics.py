@@ -2,6 +2,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
@@ -11,6 +12,13 @@ from tidemill.sinks.warehouse import WarehouseSettings, load_batch, load_setting
 from tidemill.streaming import topics as st
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def sf001(request):
+    """Each stream test runs on the small tables and on the odd ones (nulls, repeats)."""
+    from conftest import DATA_ROOT
+    return os.path.join(DATA_ROOT, request.param)
+
+
 def _land(spark, folder, out_dir, pieces):
     msgs = spark.read.parquet(os.path.join(folder, "topic_messages.parquet"))
     msgs = msgs.withColumn("_p", F.abs(F.xxhash64("topic", "kafka_partition", "msg_offset")) % pieces)

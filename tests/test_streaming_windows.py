@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
@@ -8,6 +9,13 @@ from tidemill.plans import sensors
 from tidemill.streaming import windows as sw
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def sf001(request):
+    """Each stream test runs on the small tables and on the odd ones (nulls, repeats)."""
+    from conftest import DATA_ROOT
+    return os.path.join(DATA_ROOT, request.param)
+
+
 def _land_lines(spark, folder, table, out_dir, pieces):
     """Land a line table in arrival (seq) order as consecutive files."""
     lines = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
