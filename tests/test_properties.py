@@ -112,3 +112,17 @@ def test_ordered_positions_are_dense_and_sorted(spark, rows, parts):
         assert [p for p, _, _ in mine] == list(range(len(mine)))
         assert [(b, q) for _, b, q in mine] == sorted((s.encode("utf-8"), q)
                                                       for q, gg, s in data if gg == g)
+
+
+def test_scans_treat_null_keys_as_a_group(spark):
+    from tidemill.operators.running import previous_value, running_sum
+    rows = [(i, None if i % 3 else "k", i) for i in range(30)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v int")
+    sums = {r.seq: r.running for r in running_sum(df, "k", "v", span=4).collect()}
+    prev = {r.seq: r.prev for r in previous_value(df, "k", "v", span=4).collect()}
+    acc, last = {}, {}
+    for seq, k, v in rows:
+        acc[k] = acc.get(k, 0) + v
+        assert sums[seq] == acc[k]
+        assert prev[seq] == last.get(k)
+        last[k] = v

@@ -63,9 +63,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sc
     together, and earlier blocks contribute through a per-block prefix.
     """
     bcols = [f"_blk{i}" for i in range(len(blocks))]
-    staged = df.select("*", *[b.alias(n) for b, n in zip(blocks, bcols)],
+    # The keys travel as one struct: a struct is never NULL and compares NULL
+    # fields as equal, so a NULL key is a group of its own and the final join
+    # stays an equi-join on the window's own partitioning.
+    kcols = ["_key"] if keys else []
+    staged = df.select("*", *([F.struct(*keys).alias("_key")] if keys else []),
+                       *[b.alias(n) for b, n in zip(blocks, bcols)],
                        *[s.expr.alias(f"_v_{s.name}") for s in scans])
-    within = Window.partitionBy(*keys, *bcols).orderBy(*order)
+    within = Window.partitionBy(*kcols, *bcols).orderBy(*order)
     local_cols = []
     for s in scans:
         frame = within.rowsBetween(Window.unboundedPreceding,
@@ -73,14 +78,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sc
         local_cols.append(_AGG[s.kind](F.col(f"_v_{s.name}")).over(frame).alias(f"_l_{s.name}"))
     local = staged.select("*", *local_cols)
 
-    totals = (staged.groupBy(*keys, *bcols)
+    totals = (staged.groupBy(*kcols, *bcols)
               .agg(*[_AGG[s.kind](F.col(f"_v_{s.name}")).alias(f"_t_{s.name}") for s in scans]))
-    before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*keys, *bcols, *[
+    before = Window.partitionBy(*kcols).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*kcols, *bcols, *[
         (F.sum if s.kind == "count" else _AGG[s.kind])(F.col(f"_t_{s.name}")).over(before)
         .alias(f"_p_{s.name}") for s in scans])
 
-    joined = local.join(prefix, on=[*keys, *bcols], how="left")
+    joined = local.join(prefix, on=[*kcols, *bcols], how="left")
     out = joined.select(*df.columns, *[
         _combine(s.kind, F.col(f"_p_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name)
         for s in scans])
