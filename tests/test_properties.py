@@ -126,3 +126,20 @@ def test_scans_treat_null_keys_as_a_group(spark):
         assert sums[seq] == acc[k]
         assert prev[seq] == last.get(k)
         last[k] = v
+
+
+def test_chunked_running_ops_with_null_keys(spark):
+    from tidemill.operators.running import running_concat, running_value_counts
+    rows = [(i, None if i % 3 else "k", i % 4) for i in range(40)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v int")
+    counts = {r.seq: r.counts for r in running_value_counts(df, "k", "v", chunk_rows=4,
+                                                            span=8).collect()}
+    texts = {r.seq: r.joined for r in running_concat(df, "k", F.col("v").cast("string"), "seq",
+                                                     chunk_rows=4, span=8).collect()}
+    hist, seen = {}, {}
+    for seq, k, v in rows:
+        h = hist.setdefault(k, {})
+        h[v] = h.get(v, 0) + 1
+        seen.setdefault(k, []).append(str(v))
+        assert counts[seq] == h
+        assert texts[seq] == ",".join(seen[k])
