@@ -15,16 +15,23 @@ def codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def run_hashes(points: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` characters, by where it starts."""
+def longer_hashes(shorter: np.ndarray | None, points: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` characters, by where it starts, from those of one character less."""
     count = max(0, len(points) - size + 1)
-    out = np.zeros(count, np.uint64)
-    for k in range(size):
-        out = (out + points[k:k + count]) * STEP
-        out ^= out >> np.uint64(29)
+    ends = points[size - 1:size - 1 + count].astype(np.uint64)
+    out = (ends if shorter is None else shorter[:count] + ends) * STEP
+    out ^= out >> np.uint64(29)
     return out
 
 
+def run_hashes(points: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` characters, by where it starts."""
+    hashes = None
+    for k in range(1, size + 1):
+        hashes = longer_hashes(hashes, points, k)
+    return hashes
+
+
 @cache
 def letters() -> np.ndarray:
     """For every code point its lower-case letter, or 0 if it is none."""

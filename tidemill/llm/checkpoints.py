@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in ``spark.checkpoint.dir``.
-
-    Later steps then read the same rows, also after an executor is lost.  Only a
-    local session without that setting gets a folder of its own.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; only a local session without one gets its own."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not context.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the checkpoint folder.
+
+    Later steps then read the same rows, also after an executor is lost.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()

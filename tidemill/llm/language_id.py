@@ -23,7 +23,7 @@ from tidemill.llm.lookup import in_portions
 ORDER = 4
 DISCOUNT = 0.75
 TEXTS_PER_LANGUAGE = 800  # bound of the sample that the models are fitted on
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 200_000
 UNKNOWN = "und"
 
 
@@ -94,7 +94,7 @@ class LanguageModels:
         chance = 1 / np.exp((least[:, None] - nats) * np.minimum(size, 50)[:, None]).sum(axis=1)
         some = size > 0
         between, single = self.spread[:, best]
-        limit = self.usual[best] + 6 * between + 6 * single / np.sqrt(np.maximum(size, 1))
+        limit = self.usual[best] + 6 * between + 8 * single / np.sqrt(np.maximum(size, 1))
         return pd.DataFrame({"lang": np.where(some, np.array(self.names, object)[best], UNKNOWN),
                              "score": np.where(some, chance, 0.0), "accepted": some & (least <= limit)})
 
@@ -108,16 +108,16 @@ def fit_models(texts: list[str], langs: list[str]) -> LanguageModels:
         mine = [text for text, lang in zip(texts, langs, strict=True) if lang == name]
         spare.append(mine[::5])
         points, _ = _plain([text for k, text in enumerate(mine) if k % 5] or mine)
-        counts = None
+        longest = None
         for order in range(ORDER, 0, -1):
             grams = run_hashes(points, order)
             grams, first, seen = np.unique(grams, return_index=True, return_counts=True)
-            if counts is not None:  # lower orders count in how many contexts a run occurs
-                longer = run_hashes(points, order)[counts + 1]
+            if longest is not None:  # lower orders count in how many contexts a run occurs
+                longer = run_hashes(points, order)[longest + 1]
                 kinds, seen_in = np.unique(longer, return_counts=True)
                 seen = np.zeros(len(grams))
                 seen[np.searchsorted(grams, kinds)] = seen_in
-            counts = first[first + order < len(points) + 1]
+            longest = first
             before = run_hashes(points, order - 1)[first] if order > 1 else np.zeros(len(first), np.uint64)
             last = run_hashes(points, order - 1)[first + 1] if order > 1 else before
             runs[order - 1].append((grams, seen.astype(float), before, last))
@@ -154,7 +154,7 @@ def fit_models(texts: list[str], langs: list[str]) -> LanguageModels:
         nats, size = models.nats(mine)
         long = size >= np.median(size)
         models.usual[k] = nats[long, k].mean()
-        models.spread[0, k] = max(0.05, nats[long, k].std())
+        models.spread[0, k] = max(0.1, nats[long, k].std())
         models.spread[1, k] = max(1.0, (np.abs(nats[:, k] - models.usual[k]) * np.sqrt(size)).std())
     return models
 
@@ -166,7 +166,7 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None, id_col: s
     The texts are drawn by a hash of their id from the rows where ``learn_from`` holds
     and neither text nor language is null.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\\p{L}"))
+    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     known = known if learn_from is None else known.where(learn_from)
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     ids = (known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))

@@ -166,7 +166,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_i
     definition = ship_file(docs.sparkSession, tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
-    kind = StructType([docs.schema[id_col]]).add("piece", "int").add("start", "long").add("length", "long")
+    kind = StructType([docs.schema[id_col]]).add("piece", "integer").add("start", "long").add("length", "long")
     kind = kind.add("ids_crc32", "long").add("ids", "binary") if keep_ids else kind.add("ids_crc32", "long")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
