@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Remembered(dict):
@@ -40,3 +43,18 @@ def in_portions(texts: pd.Series, chars: int) -> Iterator[list[str]]:
             part, size = [], 0
     if part:
         yield part
+
+
+def slices(batch: pa.RecordBatch, texts: list[str], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches whose ``texts`` columns hold about ``size`` bytes."""
+    held = sum(pc.fill_null(pc.binary_length(batch[name]), 0).to_numpy().astype(np.int64) for name in texts)
+    part = np.cumsum(held) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:], strict=False):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def strings(column: pa.Array) -> list[str]:
+    """Texts of a column; null reads as empty."""
+    return [text or "" for text in column.to_pylist()]

@@ -18,19 +18,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.checkpoints import saved
 from tidemill.llm.components import components
-from tidemill.llm.lookup import in_portions
+from tidemill.llm.lookup import slices, strings
 
 SIDE = 9          # half keys on each side; two MinHash values make one
 PERCENT = 80      # least similarity of linked documents
-CHARS_AT_ONCE = 2_000_000
-BITS = 8_192      # of the bitmap that rules out pairs between almost linked groups
+BYTES_AT_ONCE = 400_000
+BITMAP = 8_192    # bits that stand for a set where almost linked groups are compared
 PARTS = 16        # into which the larger of two such groups is dealt
 
 _SPACE = np.zeros(256, bool)
@@ -42,7 +41,7 @@ _RANDOM = np.random.default_rng(8).integers(1, 1 << 63, (2, 4 * SIDE), np.uint64
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
-    size = 1 << max(20, (size - 1).bit_length())
+    size = 1 << max(19, (size - 1).bit_length())
     if size not in _POWERS:
         _POWERS.clear()
         pair = []
@@ -81,24 +80,23 @@ def shingle_hashes(texts: list[str]) -> Iterator[np.ndarray]:
         yield np.unique(pairs[a:b - 1]) if b - a > 1 else words[a:b]
 
 
-def signature(text: Column | str) -> Column:
-    """``size`` of the set, a 128-bit ``digest`` of it, and its ``lows``: 4 * SIDE MinHash values."""
-
-    @F.pandas_udf("size long, digest binary, lows array<int>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        times, plus = _RANDOM[0][:, None], _RANDOM[1][:, None]
-        for batch in batches:
-            rows = []
-            for part in in_portions(batch, CHARS_AT_ONCE):
-                for hashes in shingle_hashes(part):
-                    lows = np.full(len(times), np.iinfo(np.uint64).max)
-                    for k in range(0, len(hashes), 8_192):
-                        lows = np.minimum(lows, ((hashes[None, k:k + 8_192] ^ plus) * times).min(axis=1))
-                    digest = np.array([hashes.sum(), _mixed(hashes).sum()], np.uint64).tobytes()
-                    rows.append((len(hashes), digest, (lows >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-            yield pd.DataFrame(rows, columns=["size", "digest", "lows"])
-
-    return sign(F.col(text) if isinstance(text, str) else text)
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text: ``size`` of its set, a 128-bit ``digest`` of it, and its ``lows``: 4 * SIDE MinHash values."""
+    times, plus = _RANDOM[0][:, None], _RANDOM[1][:, None]
+    for batch in batches:
+        for part in slices(batch, ["text"], BYTES_AT_ONCE):
+            sizes, digests, lows = [], [], []
+            for hashes in shingle_hashes(strings(part["text"])):
+                low = np.full(len(times), np.iinfo(np.uint64).max)
+                for k in range(0, len(hashes), 4_096):
+                    low = np.minimum(low, ((hashes[None, k:k + 4_096] ^ plus) * times).min(axis=1))
+                sizes.append(len(hashes))
+                digests.append(np.array([hashes.sum(), _mixed(hashes).sum()], np.uint64).tobytes())
+                lows.append((low >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            offsets = np.arange(0, len(lows) + 1, dtype=np.int32) * (4 * SIDE)
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.ListArray.from_arrays(offsets, np.concatenate(lows))], ["id", "size", "digest", "lows"])
 
 
 def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,22 +143,24 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(np.array([-1]), node[-1:], known=False)
 
 
-def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Whether the full sets of word pairs of two texts are similar enough."""
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether the full sets of word pairs of two texts are similar enough (``linked``)."""
 
     def pairs(text: str) -> set:
         words = text.encode("utf-8", "surrogatepass").lower().split()
         return set(zip(words, words[1:], strict=False)) or set(words)
 
-    for left, right in batches:
-        result, last, mine = [], None, set()
-        for a, b in zip(left, right, strict=True):
-            if a != last:
-                last, mine = a, pairs(a)
-            other = pairs(b)
-            common = len(mine & other)
-            result.append(100 * common >= PERCENT * (len(mine) + len(other) - common))
-        yield pd.Series(result, dtype=bool)
+    last, mine = None, set()
+    for batch in batches:
+        for part in slices(batch, ["text_a", "text_b"], BYTES_AT_ONCE):
+            linked = []
+            for a, b in zip(strings(part["text_a"]), strings(part["text_b"]), strict=True):
+                if a != last:
+                    last, mine = a, pairs(a)
+                other = pairs(b)
+                common = len(mine & other)
+                linked.append(100 * common >= PERCENT * (len(mine) + len(other) - common))
+            yield pa.RecordBatch.from_arrays([part["a"], part["b"], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -172,20 +172,20 @@ def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     agree = F.size(F.filter(F.zip_with("lows_a", "lows_b", lambda x, y: x == y), lambda x: x))
     likely = (pairs.join(side["a"], "a").join(side["b"], "b").where(close & (agree >= 2 * SIDE)).select("a", "b"))
     text = {c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
-    similar = F.pandas_udf(_similar, "boolean")
-    return likely.join(text["a"], "a").join(text["b"], "b").select(
-        "a", "b", similar("text_a", "text_b").alias("linked"))
+    return likely.join(text["a"], "a").join(text["b"], "b").mapInArrow(_confirm, "a long, b long, linked boolean")
 
 
-def _bitmap(texts: pd.Series) -> pd.Series:
-    """The set of word pairs as BITS bits, each hash setting one."""
-    rows = []
-    for part in in_portions(texts, CHARS_AT_ONCE):
-        for hashes in shingle_hashes(part):
-            bits = np.zeros(BITS, np.uint8)
-            bits[hashes % np.uint64(BITS)] = 1
-            rows.append(np.packbits(bits).view(np.int64))
-    return pd.Series(rows)
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of ``text`` its set of word pairs as BITMAP bits, each hash setting one (``bits``)."""
+    for batch in batches:
+        for part in slices(batch, ["text"], BYTES_AT_ONCE):
+            rows = []
+            for hashes in shingle_hashes(strings(part["text"])):
+                bits = np.zeros(BITMAP, np.uint8)
+                bits[hashes % np.uint64(BITMAP)] = 1
+                rows.append(np.packbits(bits).view(np.int64))
+            bits = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (BITMAP // 64), np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays([part["id"], part["size"], part["group"], bits], ["id", "size", "group", "bits"])
 
 
 def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -201,8 +201,8 @@ def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: Dat
     near = saved(tested.where(~F.col("linked")).join(of["a"], "a").join(of["b"], "b").where("of_a != of_b")
                  .select(F.least("of_a", "of_b").alias("x"), F.greatest("of_a", "of_b").alias("y")).distinct())
     met = near.select(F.explode(F.array("x", "y")).alias("group")).distinct()
-    bitmap = F.pandas_udf(_bitmap, "array<long>")
-    members = saved(group.join(met, "group").join(texts, "id").select("id", "size", "group", bitmap("text").alias("bits")))
+    members = saved(group.join(met, "group").join(texts, "id").mapInArrow(
+        _bitmaps, "id long, size long, group long, bits array<long>"))
     counts = members.groupBy("group").agg(F.count("*").alias("n"))
     for c in "xy":
         near = near.join(counts.select(F.col("group").alias(c), F.col("n").alias(f"n_{c}")), c)
@@ -238,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = saved(texts.select("id", signature("text").alias("s")).select("id", "s.*"))
+    signed = saved(texts.mapInArrow(_signatures, "id long, size long, digest binary, lows array<int>"))
     classes = saved(signed.where("size > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("lows").alias("lows")))
     tables = classes.select("id", "lows").mapInArrow(_table_rows, "key long, near long, id long")
