@@ -168,9 +168,12 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None, id_col: s
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     known = known if learn_from is None else known.where(learn_from)
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = (known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-           .withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= TEXTS_PER_LANGUAGE))
+    ids = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn(
+        "part", F.pmod(F.xxhash64("id"), F.lit(64)))
+    # first within parts of a language, so that a common one does not meet in one task
+    for group in (["lang", "part"], ["lang"]):
+        drawn = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        ids = ids.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
     sample = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(ids), "id").orderBy("lang", "n").select("text", "lang").toPandas()
     return fit_models(sample["text"].tolist(), sample["lang"].tolist())
