@@ -58,7 +58,8 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10, id_col: str =
     entries = (rows.select("code", "id").withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= wanted)
                .groupBy("code").agg(F.collect_list("id").alias("ids")))
     entries = saved(entries)
-    count = max(1, min(BITS // 4, round(BITS / max(4.0, math.log2(max(2, entries.count()))))))
+    # about eight codes share a segment value: looking a value up costs more than comparing a code
+    count = round(BITS / max(4.0, math.log2(entries.count() / 8 + 1)))
     edges = [BITS * j // count for j in range(count + 1)]
     parts = [(a, b - a) for a, b in pairwise(edges)]
 
