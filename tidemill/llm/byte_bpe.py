@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Unicode white space; no pre-token reaches from other text into it, so texts may be cut there
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 REMEMBERED = 800_000  # distinct stretches a task keeps for all its texts
-CHARS_AT_ONCE = 24_000_000
+BYTES_AT_ONCE = 24_000_000
 
 
 class ByteCodec:
@@ -103,19 +103,21 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", digests: bo
     kind = ("n_tokens long, ids_sha256 string, decoded_sha256 string" if digests
             else "ids array<int>, decoded binary")
 
-    @F.pandas_udf(kind)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks.value)
         names = [field.split()[0] for field in kind.split(", ")]
+        types = [pa.int64(), pa.string(), pa.string()] if digests else [pa.list_(pa.int32()), pa.binary()]
         for batch in batches:
             rows = []
-            for part in in_portions(batch, CHARS_AT_ONCE):
+            for part in in_portions(batch, BYTES_AT_ONCE):
                 codec.learn(part)
                 for text in part:
                     ids = codec.encode(text)
                     back = codec.decode(ids)
                     rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(back).hexdigest())
                                 if digests else (ids.astype(np.int32), back))
-            yield pd.DataFrame(rows, columns=names)
+            columns = zip(*rows, strict=True) if rows else [[] for _ in names]
+            yield pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names)
 
     return docs.withColumn("encoded", run(F.col(text_col)))

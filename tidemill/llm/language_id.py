@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from tidemill.llm.lookup import in_portions
 ORDER = 4
 DISCOUNT = 0.75
 TEXTS_PER_LANGUAGE = 800  # bound of the sample that the models are fitted on
-CHARS_AT_ONCE = 200_000
+BYTES_AT_ONCE = 200_000
 UNKNOWN = "und"
 
 
@@ -83,10 +83,10 @@ class LanguageModels:
             cost[left[known]] -= self.above[order - 2][found[known]]
         return sums(cost, own) / np.maximum(own, 1)[:, None], np.where(own > 1, own, 0)
 
-    def judge(self, texts: list[str]) -> pd.DataFrame:
-        """Language, score (0 to 1) and acceptance of each text."""
-        if not self.names:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
+    def judge(self, texts: list[str]) -> pa.StructArray:
+        """``lang``, ``score`` (0 to 1) and ``accepted`` of each text."""
+        if not self.names or not texts:
+            return _judgements([UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool))
         nats, size = self.nats(texts)
         best = nats.argmin(axis=1)
         least = nats[np.arange(len(nats)), best]
@@ -95,8 +95,13 @@ class LanguageModels:
         some = size > 0
         between, single = self.spread[:, best]
         limit = self.usual[best] + 6 * between + 8 * single / np.sqrt(np.maximum(size, 1))
-        return pd.DataFrame({"lang": np.where(some, np.array(self.names, object)[best], UNKNOWN),
-                             "score": np.where(some, chance, 0.0), "accepted": some & (least <= limit)})
+        return _judgements(np.where(some, np.array(self.names, object)[best], UNKNOWN),
+                           np.where(some, chance, 0.0), some & (least <= limit))
+
+
+def _judgements(lang: list[str] | np.ndarray, score: np.ndarray, accepted: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(accepted)],
+                                      ["lang", "score", "accepted"])
 
 
 def fit_models(texts: list[str], langs: list[str]) -> LanguageModels:
@@ -186,10 +191,10 @@ def language(text: Column | str, models: LanguageModels, df: DataFrame) -> Colum
     """
     shipped = df.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("lang string, score double, accepted boolean")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double, accepted boolean")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shipped.value.judge(part) for part in in_portions(batch, CHARS_AT_ONCE)]
-            yield pd.concat(parts, ignore_index=True) if parts else shipped.value.judge([])
+            parts = [[], *in_portions(batch, BYTES_AT_ONCE)]
+            yield pa.concat_arrays([shipped.value.judge(part) for part in parts])
 
     return judge.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

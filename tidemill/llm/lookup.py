@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -32,17 +31,10 @@ class Remembered(dict):
         self.passing = new if len(self) > self.limit else []
 
 
-def in_portions(texts: pd.Series, chars: int) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``chars`` characters; null reads as empty."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def in_portions(texts: pa.Array, size: int) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``size`` bytes; null reads as empty."""
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), ["text"], size):
+        yield strings(part["text"])
 
 
 def slices(batch: pa.RecordBatch, texts: list[str], size: int) -> Iterator[pa.RecordBatch]:

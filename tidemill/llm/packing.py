@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +28,10 @@ from tokenizers import Tokenizer
 
 from tidemill.llm.checkpoints import saved
 from tidemill.llm.files import ship_file
-from tidemill.llm.lookup import Remembered, in_portions
+from tidemill.llm.lookup import Remembered, slices, strings
 
-REMEMBERED = 1_000_000  # distinct words a task keeps for all its texts
-CHARS_AT_ONCE = 8_000_000
+REMEMBERED = 700_000  # distinct words a task keeps for all its texts
+BYTES_AT_ONCE = 2_000_000
 
 
 class LengthSums:
@@ -169,24 +170,22 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_i
     kind = StructType([docs.schema[id_col]]).add("piece", "integer").add("start", "long").add("length", "long")
     kind = kind.add("ids_crc32", "long").add("ids", "binary") if keep_ids else kind.add("ids_crc32", "long")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_ids(definition.value)
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][:len(kind) - 1]
         for batch in batches:
-            keys, at, rows = batch.iloc[:, 0], 0, []
-            origin = []
-            for part in in_portions(batch.iloc[:, 1], CHARS_AT_ONCE):
-                for ids in encode(part):
+            for part in slices(batch, [text_col], BYTES_AT_ONCE):
+                origin, rows = [], []
+                for at, ids in enumerate(encode(strings(part[text_col]))):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), step)):
                         data = ids[start:start + step]
                         origin.append(at)
-                        rows.append((piece, start // 4, len(data) // 4, zlib.crc32(data), data)[:len(kind) - 1])
-                    at += 1
-            out = pd.DataFrame(rows, columns=kind.names[1:])
-            out.insert(0, id_col, keys.iloc[origin].to_numpy())
-            yield out
+                        rows.append((piece, start // 4, len(data) // 4, zlib.crc32(data), data)[:len(types)])
+                columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([part[id_col].take(pa.array(origin)), *columns], kind.names)
 
-    return docs.select(id_col, text_col).mapInPandas(cut, kind)
+    return docs.select(id_col, text_col).mapInArrow(cut, kind)
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:

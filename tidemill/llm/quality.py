@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ DIMENSIONS = 16
 RUNS = (3, 4)        # characters in a subword; white space around a word counts as its edge
 LABELLED_TEXTS = 5_000  # bound of the sample that the classifier is fitted on
 EPOCHS = 8
-CHARS_AT_ONCE = 200_000
+BYTES_AT_ONCE = 200_000
 
 
 def features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -131,10 +131,10 @@ def quality(text: Column | str, classifier: Classifier, df: DataFrame) -> Column
     """Probability that each whole text is of class 1; null reads as empty."""
     shipped = df.sparkSession.sparkContext.broadcast(classifier)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shipped.value.score(part) for part in in_portions(batch, CHARS_AT_ONCE)]
-            yield pd.Series(np.concatenate([*parts, np.empty(0)]))
+            parts = [shipped.value.score(part) for part in in_portions(batch, BYTES_AT_ONCE)]
+            yield pa.array(np.concatenate([*parts, np.empty(0)]))
 
     return score.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

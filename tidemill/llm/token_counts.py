@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tidemill.llm.merges import MergeTable, merge_by_sequence, replay_merges
 SPACE = "▁"  # how the vocabulary writes a space
 LONG = 2_000      # symbols; longer pre-tokens are merged through the inverted index
 REMEMBERED = 1_000_000  # distinct pre-tokens a task keeps for all its texts
-CHARS_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 2_000_000
 UNKNOWN = (1 << 31) - 2  # symbol of characters outside the vocabulary; it never merges
 
 
@@ -89,11 +89,11 @@ def token_count(df: DataFrame, text: Column | str, model_file: str) -> Column:
     """
     model = ship_file(df.sparkSession, model_file)
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(model.value)
         for batch in batches:
-            yield pd.Series([n for part in in_portions(batch, CHARS_AT_ONCE) for n in counter(part)], dtype="int64")
+            yield pa.array([n for part in in_portions(batch, BYTES_AT_ONCE) for n in counter(part)], pa.int64())
 
     return count(F.col(text) if isinstance(text, str) else text)
 
