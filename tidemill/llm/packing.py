@@ -12,6 +12,7 @@ and take their places in the plan by number.
 from __future__ import annotations
 
 import bisect
+import os
 import re
 import zlib
 from collections import Counter
@@ -30,7 +31,7 @@ from tidemill.llm.checkpoints import saved
 from tidemill.llm.files import ship_file
 from tidemill.llm.lookup import Remembered, slices, strings
 
-REMEMBERED = 700_000  # distinct words a task keeps for all its texts
+REMEMBERED = 400_000  # distinct words a task keeps for all its texts
 BYTES_AT_ONCE = 2_000_000
 
 
@@ -134,13 +135,14 @@ class WordIds:
     """Ids of texts under a tokenizer whose tokens never reach over white space."""
 
     def __init__(self, definition: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.words = re.compile(r"[^ \n\t]+").findall
         self.ids = Remembered(self._encode, REMEMBERED)
 
     def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(words), 20_000):
-            for encoding in self.tokenizer.encode_batch_fast(words[k:k + 20_000], add_special_tokens=False):
+        for k in range(0, len(words), 2_000):
+            for encoding in self.tokenizer.encode_batch_fast(words[k:k + 2_000], add_special_tokens=False):
                 yield np.array(encoding.ids, "<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
