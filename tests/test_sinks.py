@@ -66,14 +66,6 @@ def test_fan_out_sends_changes_to_every_output(spark, sf001):
     assert set(written.columns) >= {"is_add", "row", "label"}
 
 
-def test_checkpoint_dir_is_registered_once(spark):
-    from tidemill.session import checkpoint_dir
-    first = checkpoint_dir(spark)
-    assert first and checkpoint_dir(spark) == first
-    df = spark.range(10)
-    df.checkpoint(eager=True)
-
-
 def test_folder_readers_match_tables(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
     from tidemill.sources import tagged

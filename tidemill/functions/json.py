@@ -20,8 +20,17 @@ def _col(c):
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text -> VARIANT, NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """JSON text -> VARIANT, NULL when the whole text is not one valid JSON value.
+
+    The parser stops after the first value, whatever follows.  The text is therefore
+    parsed as the first of two elements of an array, and the second, a hash of the
+    text, must come out as it went in and be the last.
+    """
+    text = _col(text)
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:
@@ -69,7 +78,9 @@ def lenient_integer(f: Column, type_name: str = "bigint") -> Column:
     t = json_type(f)
     as_number = (F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(f, "$", type_name))
                  .when(t.startswith("DECIMAL"),
-                       F.try_variant_get(f, "$", "decimal(38,10)").try_cast(type_name))
+                       # the digits before the point: a cast would round long fractions
+                       F.regexp_extract(F.try_variant_get(f, "$", "string"), "^-?[0-9]+", 0)
+                       .try_cast(type_name))
                  .when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(f, "$", "double")
                        .try_cast(type_name))
                  .when(t == "STRING", strict_integer(F.try_variant_get(f, "$", "string"),

@@ -20,7 +20,9 @@ def ordered_positions(df: DataFrame, group: str, order: list[str], name: str = "
     # An explicit partition count keeps adaptive execution from coalescing this
     # shuffle, so both branches below see the same partition numbers.
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, *order)
+    # Naming every column in the shuffle keeps both branches from dropping some,
+    # which would give each a shuffle and range bounds of its own.
+    ranged = df.repartitionByRange(n, group, *order, F.struct(*df.columns))
     tagged = ranged.withColumn("_part", F.spark_partition_id())
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)) - 1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.time import epoch_seconds_to_ntz, window_start_seconds
+from tidemill.functions.time import epoch_seconds_to_ntz, is_representable, window_start_seconds
 from tidemill.operators.scan import DEFAULT_SEQ_SPAN, Scan, prefix_scan, seq_block
 
 
@@ -44,7 +44,9 @@ def sliding_sum_count(df: DataFrame, keys: list[str], ts_seconds: str, value: st
                       F.count(F.lit(1)).alias("_n")))
     fanned = per_slice.select(
         *keys, "_sum", "_n",
-        F.explode(F.sequence(F.col("_s") - (size - slide), F.col("_s"), F.lit(slide))).alias("_ws"))
+        # a slice without a representable time stays, in a window without bounds
+        F.explode(F.coalesce(F.sequence(F.col("_s") - (size - slide), F.col("_s"), F.lit(slide).cast("bigint")),
+                             F.array(F.lit(None).cast("bigint")))).alias("_ws"))
     out = fanned.groupBy(*keys, "_ws").agg(F.sum("_sum").alias("sum_vc"), F.sum("_n").alias("n"))
     return out.select(*keys, epoch_seconds_to_ntz("_ws").alias("window_start"),
                       epoch_seconds_to_ntz(F.col("_ws") + size).alias("window_end"),
@@ -52,27 +54,31 @@ def sliding_sum_count(df: DataFrame, keys: list[str], ts_seconds: str, value: st
 
 
 def sessions(df: DataFrame, key: str, ts_seconds: str, value: str, gap: int,
-             seq: str = "seq", span: int = DEFAULT_SEQ_SPAN) -> DataFrame:
+             span: int = DEFAULT_SEQ_SPAN) -> DataFrame:
     """Sessions per key: a run in which each time is at most ``gap`` after the previous.
 
-    Gaps and islands on event time: rows are ordered by (time, seq); the previous
-    row's time comes from a block-split running max (times are ordered, so the
-    max before a row is its predecessor's time); a row more than ``gap`` after it
-    opens a session, and a running count of openings numbers the sessions.  Both
-    scans split a hot key into time blocks.  A session ends ``gap`` after its last row.
+    Rows of one key and second are summed first, so that a block of ``span`` seconds
+    holds at most as many rows, however busy the key.  Gaps and islands follow on
+    event time: the previous time comes from a block-split running max (times are
+    ordered, so the max before a row is its predecessor's time); a time more than
+    ``gap`` after it opens a session, and a running count of openings numbers the
+    sessions.  A session ends ``gap`` after its last row.  Times that no timestamp
+    can hold share one session without bounds per key.
     """
-    order = [ts_seconds, seq]
+    order = [ts_seconds]
+    df = (df.withColumn(ts_seconds, F.when(is_representable(ts_seconds), F.col(ts_seconds)))
+          .groupBy(key, ts_seconds).agg(F.sum(F.col(value).cast("bigint")).alias("_sum"), F.count(F.lit(1)).alias("_n")))
     blocks = [F.floor(F.col(ts_seconds) / F.lit(span))]
     with_prev = prefix_scan(df, [key], order,
                             [Scan("_prev_ts", "max", F.col(ts_seconds), exclusive=True)], blocks)
     opens = with_prev.withColumn(
-        "_open", (F.col("_prev_ts").isNull() | (F.col(ts_seconds) - F.col("_prev_ts") > gap))
-        .cast("int"))
+        "_open", (F.col("_prev_ts").isNull() | F.col(ts_seconds).isNull()
+                  | (F.col(ts_seconds) - F.col("_prev_ts") > gap)).cast("int"))
+    opens = opens.drop("_prev_ts")
     numbered = prefix_scan(opens, [key], order, [Scan("_session", "sum", F.col("_open"))], blocks)
     grouped = (numbered.groupBy(key, "_session")
                .agg(F.min(ts_seconds).alias("_start"), F.max(ts_seconds).alias("_end"),
-                    F.sum(F.col(value).cast("bigint")).alias("sum_vc"),
-                    F.count(F.lit(1)).alias("n")))
+                    F.sum("_sum").alias("sum_vc"), F.sum("_n").alias("n")))
     return grouped.select(key, epoch_seconds_to_ntz("_start").alias("session_start"),
                           epoch_seconds_to_ntz(F.col("_end") + gap).alias("session_end"),
                           "sum_vc", "n")
@@ -122,4 +128,4 @@ def watermark_before(df: DataFrame, ts_seconds: Column, delay: int, seq: str = "
     scanned = prefix_scan(df.withColumn("_ts", ts_seconds), [], [seq],
                           [Scan("_maxbefore", "max", F.col("_ts"), exclusive=True)],
                           [seq_block(seq, span)])
-    return scanned.withColumn(name, F.col("_maxbefore") - delay).drop("_maxbefore", "_ts")
+    return scanned.withColumn(name, F.try_subtract("_maxbefore", F.lit(delay))).drop("_maxbefore", "_ts")

@@ -150,8 +150,8 @@ def topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def processing_time_stamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic_a message stamped with its processing time (one value per batch)."""
-    return topic_a(spark, folder).withColumn("proc_time", F.current_timestamp())
+    """Each message of every topic stamped with its processing time (one value per batch)."""
+    return messages(spark, folder).withColumn("proc_time", F.current_timestamp())
 
 
 # Independent formulations in DuckDB SQL over the same tables, used by the tests.

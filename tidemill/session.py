@@ -1,9 +1,8 @@
-"""Spark session defaults and the shared checkpoint folder."""
+"""Spark session defaults and table paths."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -38,27 +37,6 @@ def build_session(master: str | None = None, app_name: str = "tidemill",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    A cluster names a shared folder in that setting; jobs cut lineage there.  Only
-    when it is unset, as in a local test session, a fresh local folder is made and
-    registered, so later calls in the same session reuse it.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-ckpt-"))
-    return sc.getCheckpointDir()
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -31,8 +31,14 @@ def fan_out(changes: DataFrame, outputs: dict[str, Output]) -> None:
         cached.unpersist()
 
 
-def console_output(rows: int = 20) -> Output:
-    return lambda df: df.show(rows, truncate=False)
+def console_output() -> Output:
+    """Print every row as JSON, fetching one partition at a time."""
+
+    def write(df: DataFrame) -> None:
+        for (line,) in df.select(F.to_json(F.struct(*df.columns))).toLocalIterator():
+            print(line)
+
+    return write
 
 
 def files_output(path: str, fmt: str = "json", mode: str = "append") -> Output:

@@ -79,7 +79,7 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     df = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
           .text(root))
     return df.select(F.col("_metadata.file_path").alias("path"),
-                     F.regexp_replace("value", "\r$", "").alias("line"))
+                     F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
 def line_tokens_of(lines_df: DataFrame) -> DataFrame:

@@ -147,8 +147,9 @@ def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_ro
         names = (depts.read().filter(F.col("dept_code").isNotNull()).groupBy("dept_code")
                  .agg(F.min_by("dept_name", "id").alias("dept_name")))
         (lookup_join(batch, names, "dept_code", "left")
-         .select("msg_offset", "id", "dept_code", "dept_name", F.lit(batch_id).alias("batch_id"))
-         .write.mode("append").parquet(sink_dir))
+         .select("msg_offset", "id", "dept_code", "dept_name")
+         # a folder per batch, so that a replayed batch replaces itself
+         .write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}"))
 
     writer = (changes.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

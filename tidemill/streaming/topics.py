@@ -20,7 +20,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 from tidemill.functions import json as js
 from tidemill.sinks.quarantine import write_quarantine
 from tidemill.sinks.topic import keyed_records, write_records
-from tidemill.sinks.warehouse import WarehouseSettings, load_batch
+from tidemill.sinks.warehouse import WarehouseSettings, label_path, load_batch
 from tidemill.sources import topics as tp
 
 TOPIC_SCHEMA = StructType([
@@ -270,8 +270,11 @@ def start_topic_to_warehouse(spark: SparkSession, messages: DataFrame,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = decode_warehouse_rows(batch)
-        if load_batch(parsed.valid, batch_id, settings, loader):
-            write_quarantine(parsed.rejected, quarantine_path, "payload is not a JSON object")
+        # Quarantine first, under the batch's label: a batch replayed after a stop at any
+        # point writes the same folder again, and only a complete batch counts as loaded.
+        write_quarantine(parsed.rejected, label_path(quarantine_path, f"{settings.label_prefix}_{batch_id}"),
+                         "payload is not a JSON object", mode="overwrite")
+        load_batch(parsed.valid, batch_id, settings, loader)
 
     writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

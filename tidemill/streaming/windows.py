@@ -74,8 +74,8 @@ def start_window_sums(spark: SparkSession, source_dir: str, sink_dir: str, check
               .option("checkpointLocation", checkpoint_dir))
     if early:
         writer = writer.foreachBatch(
-            lambda batch, batch_id: batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("append").parquet(sink_dir))
+            # a folder per batch, so that a replayed batch replaces itself
+            lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}"))
         writer = writer.trigger(processingTime=f"{early_firing_seconds} seconds")
     else:
         writer = writer.format("parquet").option("path", sink_dir)
