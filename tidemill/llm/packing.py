@@ -31,8 +31,8 @@ from tidemill.llm.checkpoints import saved
 from tidemill.llm.files import ship_file
 from tidemill.llm.lookup import Remembered, slices, strings
 
-REMEMBERED = 400_000  # distinct words a task keeps for all its texts
-BYTES_AT_ONCE = 2_000_000
+REMEMBERED = 600_000  # distinct words a task keeps for all its texts
+BYTES_AT_ONCE = 3_000_000
 
 
 class LengthSums:
@@ -137,7 +137,8 @@ class WordIds:
     def __init__(self, definition: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.words = re.compile(r"[^ \n\t]+").findall
+        # a comma or full stop after a word is a token of its own, so the word is looked up without it
+        self.words = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,](?:[ \n\t]|$))|[^ \n\t]+").findall
         self.ids = Remembered(self._encode, REMEMBERED)
 
     def _encode(self, words: list[str]) -> Iterator[bytes]:
