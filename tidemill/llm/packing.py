@@ -31,7 +31,7 @@ from tidemill.llm.checkpoints import saved
 from tidemill.llm.files import ship_file
 from tidemill.llm.lookup import Remembered, slices, strings
 
-REMEMBERED = 600_000  # distinct words a task keeps for all its texts
+REMEMBERED = 900_000  # distinct words a task keeps for all its texts
 BYTES_AT_ONCE = 3_000_000
 
 
