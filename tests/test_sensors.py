@@ -105,20 +105,34 @@ def _ttl_brute(rows, ttl):
 
 def test_ttl_counts_split_match_brute_force(spark):
     import random
-    from tidemill.operators.running import running_value_counts_ttl
+    from tidemill.operators.expiring import expiring_value_counts
     rng = random.Random(5)
     rows, t = [], 1_000_000
     for i in range(700):
         t += rng.randint(0, 40)
         key = "hot" if rng.random() < 0.7 else rng.choice(["a", "b"])
         ts = t - (rng.randint(0, 30) if rng.random() < 0.1 else 0)
-        if key == "b" and rng.random() < 0.05:
-            ts = t - 500  # a reading far behind, beyond the time to live (made up)
+        if rng.random() < 0.03:
+            # readings far behind, and times in milliseconds or at the ends of the range (made up)
+            ts = rng.choice([t - 500, t - 290, t * 1000, 2**63 - 1, -2**63]) if key == "b" else t - 500
         rows.append((i * 10, key, ts, rng.randint(0, 5)))
+    rows.append((7001, None, t, 1))
+    rows.append((7002, None, t + 1, 1))
     df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
-    ttl = 300
-    fallback = lambda late: q._ttl_sequential(late, ttl)
-    got = {r.seq: r.counts for r in running_value_counts_ttl(
-        df, "id", "vc", "ts", ttl, chunk_rows=8, bucket_seconds=60, span=512,
-        fallback=fallback).collect()}
-    assert got == _ttl_brute(rows, ttl)
+    for span in (64, 512, 1 << 20):
+        got = {r.seq: r.counts for r in
+               expiring_value_counts(df, "id", "vc", "ts", 300, span=span).collect()}
+        assert got == _ttl_brute(rows, 300)
+    assert expiring_value_counts(df.limit(0), "id", "vc", "ts", 300).count() == 0
+
+
+def test_top_k_across_blocks(spark):
+    from tidemill.operators.running import running_top_k
+    rows = [(i, "hot" if i % 5 else None, None if i % 7 == 0 else (i * 37) % 50) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
+    got = {r.seq: r.top for r in running_top_k(df, "id", "vc", span=16).collect()}
+    seen = {}
+    for seq, key, vc in rows:
+        values = seen.setdefault(key, [])
+        values.extend([] if vc is None else [vc])
+        assert got[seq] == sorted(values, reverse=True)[:3]

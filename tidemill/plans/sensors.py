@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.time import epoch_seconds_to_ntz
 from tidemill.operators import running as run
 from tidemill.operators import windows as win
+from tidemill.operators.expiring import expiring_value_counts
 from tidemill.operators.joins import interval_join
 from tidemill.sources.lines import Parsed, parse_readings as decode_readings
 from tidemill.sources.lines import parse_sensor_names as decode_names
@@ -86,48 +87,19 @@ def reading_jump_alerts(spark: SparkSession, folder: str, threshold: int = 10) -
             .select("seq", "id", "prev_vc", "vc"))
 
 
-HISTOGRAM_SCHEMA = "seq bigint, id string, counts map<int,bigint>"
-
-
 def running_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Count of each distinct level seen so far per sensor, for every reading."""
     r = readings(spark, folder).select("seq", "id", "vc")
     return run.running_value_counts(r, "id", "vc", name="counts").select("seq", "id", "counts")
 
 
-def running_histogram_sequential(spark: SparkSession, folder: str) -> DataFrame:
-    """The same histogram from a keyed sequential scan (one pass per sensor), for comparison."""
-    r = readings(spark, folder).select("seq", "id", "vc")
-    return run.keyed_sequential_scan(r, "id", ["seq"], run.histogram_step, HISTOGRAM_SCHEMA, dict)
-
-
 def state_ttl_histogram(spark: SparkSession, folder: str, ttl_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Running per-level counts where an entry expires ``ttl_seconds`` after its last write.
-
-    Split by chunks of each sensor's rows (see ``running_value_counts_ttl``); a
-    sensor with a reading ``ttl`` behind its running maximum time takes the
-    sequential pass instead.
-    """
+    """Running per-level counts where an entry expires ``ttl_seconds`` after its last write."""
     r = readings(spark, folder).select("seq", "id", "ts", "vc")
-    return (run.running_value_counts_ttl(r, "id", "vc", "ts", ttl_seconds, name="counts",
-                                         fallback=lambda late: _ttl_sequential(late, ttl_seconds))
+    return (expiring_value_counts(r, "id", "vc", "ts", ttl_seconds)
             .select("seq", "id", "counts"))
 
 
-def _ttl_sequential(rows: DataFrame, ttl_seconds: int) -> DataFrame:
-    return (run.keyed_sequential_scan(rows.select("seq", "id", "ts", "vc"), "id", ["seq"],
-                                      run.ttl_histogram_step(ttl_seconds), HISTOGRAM_SCHEMA, dict)
-            .join(rows.select("seq", "ts", "vc"), "seq"))
-
-
-def state_ttl_histogram_sequential(spark: SparkSession, folder: str,
-                                   ttl_seconds: int = DAY_SECONDS) -> DataFrame:
-    """The same histogram from one sequential pass per sensor, for comparison."""
-    r = readings(spark, folder).select("seq", "id", "ts", "vc")
-    return run.keyed_sequential_scan(r, "id", ["seq"], run.ttl_histogram_step(ttl_seconds),
-                                     HISTOGRAM_SCHEMA, dict)
-
-
 def tumbling_first(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
     """The first reading (smallest seq) per sensor and tumbling window."""
     out = win.tumbling(readings(spark, folder), ["id"], "ts", size,
