@@ -1,4 +1,4 @@
-"""Replaying change logs: current images, signed changes and retracting aggregates.
+"""Replaying change logs: current images, net changes and row histories.
 
 A table's current state is, per primary key, the after image of its last change
 by log position, unless that change is a delete.  In batch this is one hash
@@ -10,7 +10,7 @@ replay needs no separate de-duplication shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.sources.cdc import row_key
@@ -47,20 +47,45 @@ def current_images(envelopes: DataFrame, fields: list[str], key: str = "id") ->
             .select(*[F.col(f"after.{f}").alias(f) for f in fields]))
 
 
-def signed_changes(changelog: DataFrame) -> DataFrame:
-    """Add the weight of each changelog row: +1 for ``+I``/``+U``, -1 for ``-U``/``-D``."""
-    return changelog.withColumn(
-        "weight", F.when(F.col("kind").startswith("+"), F.lit(1)).otherwise(F.lit(-1)))
+def applied(envelopes: DataFrame) -> DataFrame:
+    """Envelopes that set or delete a row: those without any row image change nothing."""
+    return envelopes.filter(F.col("after").isNotNull() | F.col("before").isNotNull())
 
 
-def retracting_sum(value: Column | str, weight: Column | str = "weight") -> list[Column]:
-    """Aggregates that keep a sum and count correct under retractions.
+def net_changes(envelopes: DataFrame, fields: list[str], key: str = "id") -> DataFrame:
+    """One insert, update or delete per key that turns the snapshot's rows into the current ones.
 
-    ``sum(w * v)``, the signed count of non-NULL values (the sum is NULL when it
-    is 0) and ``sum(w)``, the signed row count (the group is gone when it is 0).
+    A key whose row is the same in both, or missing from both, has no change.  Fields of a
+    deleted row are NULL.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return [F.sum(w * v.cast("bigint")).alias("signed_sum"),
-            F.sum(F.when(v.isNotNull(), w).otherwise(0)).alias("signed_nonnull"),
-            F.sum(w).alias("signed_rows")]
+    position = _order_key()
+    image = F.struct("after")
+    ends = (applied(envelopes).groupBy(row_key(key).alias(key))
+            .agg(F.max_by(image, position).alias("now"),
+                 F.max_by(image, F.when(F.col("op") == "r", position)).alias("then"))
+            .select(key, F.col("now.after").alias("now"), F.col("then.after").alias("then")))
+    values = [name for name in fields if name != key]
+    same = F.lit(True)
+    for name in values:
+        same = same & F.col(f"now.{name}").eqNullSafe(F.col(f"then.{name}"))
+    action = (F.when(F.col("now").isNull() & F.col("then").isNull(), None)
+              .when(F.col("then").isNull(), "insert").when(F.col("now").isNull(), "delete")
+              .when(~same, "update"))
+    return (ends.select(key, action.alias("action"), *[F.col(f"now.{name}").alias(name) for name in values])
+            .filter(F.col("action").isNotNull()))
+
+
+def versions(envelopes: DataFrame, time: Column, key: str = "id") -> DataFrame:
+    """The row images of each key with the times ``[from_time, to_time)`` they were current.
+
+    At a given time the change with the highest log position so far decides, so a change
+    never comes into force when a later one in the log carries the same or an earlier time.
+    ``to_time`` is NULL for the image current after the whole log.  Deleted spans have no row.
+    Only the last change per key and time is sorted.
+    """
+    steps = (applied(envelopes).groupBy(row_key(key).alias(key), time.alias("from_time"))
+             .agg(F.max(_order_key()).alias("position"), F.max_by(F.struct("after"), _order_key()).alias("image")))
+    later = Window.partitionBy(key).orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, -1)
+    return (steps.select(key, "from_time", F.min("from_time").over(later).alias("to_time"),
+                         F.col("image.after").alias("after"))
+            .filter("(to_time IS NULL OR from_time < to_time) AND after IS NOT NULL"))

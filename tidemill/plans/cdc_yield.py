@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.aggregates import cumulate_day_windows, daily_totals
-from tidemill.operators.changelog import current_images
+from tidemill.operators.changelog import current_images, net_changes, versions
 from tidemill.session import table_path
 from tidemill.sources import cdc
 
@@ -59,6 +59,37 @@ def cdc_yield_replica(spark: SparkSession, folder: str) -> DataFrame:
     return current_yield_records(spark, folder)
 
 
+def target_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that bring a copy of the snapshot's production records up to date.
+
+    ``tidemill.sinks.jdbc.apply_net_changes`` writes them to a MySQL table.
+    """
+    return net_changes(yield_records_envelopes(spark, folder), YIELD_FIELDS).select(
+        "id", "action", "product_id", "num", "production_date")
+
+
+def yield_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily production per product as known when the day closed (UTC), and as known now.
+
+    Only whole days matter to what a close has seen, so each record is reduced to its
+    last change per log day before its history is put in order.
+    """
+    log_day = F.floor(F.col("source.ts_ms") / 86_400_000).cast("bigint")
+    day = F.to_date("after.production_date")
+    closed = F.datediff(day, F.lit("1970-01-01").cast("date"))  # the log day that ends at the close
+    records = versions(yield_records_envelopes(spark, folder), log_day).select(
+        F.col("after.product_id").alias("product_id"), day.alias("records_date"),
+        F.col("after.num").cast("bigint").alias("num"),
+        ((F.col("from_time") <= closed) & (F.col("to_time").isNull() | (F.col("to_time") > closed))).alias("reported"),
+        F.col("to_time").isNull().alias("current"))
+    return (records.filter("(reported OR current) AND product_id IS NOT NULL AND records_date IS NOT NULL")
+            .groupBy("product_id", "records_date")
+            .agg(F.sum(F.when(F.col("reported"), F.col("num"))).alias("reported_num"),
+                 F.count_if("reported").alias("reported_count"),
+                 F.sum(F.when(F.col("current"), F.col("num"))).alias("current_num"),
+                 F.count_if("current").alias("current_count")))
+
+
 def cdc_daily_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One-day event-time windows per product, labelled by the window's end date."""
     records = current_yield_records(spark, folder).dropna(
@@ -188,3 +219,37 @@ SELECT msg_offset,
             WHEN before IS NOT NULL THEN 'delete' ELSE 'unknown' END AS change_type
 FROM yield_log
 """
+
+_APPLIED_SQL = """
+SELECT coalesce(after.id, before.id) AS id, op, after, struct_extract(source, 'ts_ms') AS t,
+       struct_pack(f := struct_extract(source, 'file'), p := struct_extract(source, 'pos'),
+                   r := struct_extract(source, 'row'), s := op <> 'r', o := msg_offset) AS position
+FROM (SELECT DISTINCT ON (msg_offset) * FROM yield_log
+      WHERE struct_extract(source, 'db') = 'plant_ops' AND struct_extract(source, 'table') = 'yield_records')
+WHERE after IS NOT NULL OR before IS NOT NULL"""
+
+TARGET_SYNC_SQL = f"""
+WITH c AS ({_APPLIED_SQL}),
+now AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY position DESC) = 1),
+old AS (SELECT * FROM c WHERE op = 'r' QUALIFY row_number() OVER (PARTITION BY id ORDER BY position DESC) = 1)
+SELECT now.id, CASE WHEN old.after IS NULL THEN 'insert' WHEN now.after IS NULL THEN 'delete'
+                    ELSE 'update' END AS action,
+       now.after.product_id AS product_id, now.after.num AS num, now.after.production_date AS production_date
+FROM now LEFT JOIN old ON now.id IS NOT DISTINCT FROM old.id
+WHERE now.after IS DISTINCT FROM old.after"""
+
+# Replays the log once per calendar day that any record carries.
+RESTATEMENTS_SQL = f"""
+WITH c AS ({_APPLIED_SQL}),
+days AS (SELECT DISTINCT id, CAST(after.production_date AS DATE) AS d FROM c WHERE after.production_date IS NOT NULL),
+closed AS (SELECT d, after FROM days JOIN c USING (id) WHERE t < epoch_ms(CAST(d + 1 AS TIMESTAMP))
+           QUALIFY row_number() OVER (PARTITION BY id, d ORDER BY position DESC) = 1),
+now AS (SELECT after FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY position DESC) = 1),
+both_states AS (
+  SELECT after.product_id AS p, d, after.num AS num, true AS old FROM closed
+  WHERE CAST(after.production_date AS DATE) = d
+  UNION ALL SELECT after.product_id, CAST(after.production_date AS DATE), after.num, false FROM now)
+SELECT p AS product_id, d AS records_date,
+       CAST(sum(num) FILTER (old) AS BIGINT) AS reported_num, count(*) FILTER (old) AS reported_count,
+       CAST(sum(num) FILTER (NOT old) AS BIGINT) AS current_num, count(*) FILTER (NOT old) AS current_count
+FROM both_states WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY p, d"""

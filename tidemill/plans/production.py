@@ -77,6 +77,13 @@ def production_offset_window(spark: SparkSession, folder: str, size: int = 86400
                          F.count(F.lit(1)).alias("record_count")], offset=offset)
 
 
+def production_session_totals(spark: SparkSession, folder: str, gap: int = 5) -> DataFrame:
+    """Total quantity per name in runs of records at most ``gap`` seconds apart."""
+    r = records(spark, folder).withColumn("_t", ntz_to_epoch_seconds("date"))
+    return (win.sessions(r, "name", "_t", "quantity", gap)
+            .withColumnsRenamed({"sum_vc": "total_quantity", "n": "record_count"}))
+
+
 # Independent formulations in DuckDB SQL over the same tables, used by the tests.
 VALID_PRODUCTION_SQL = """
 WITH p AS (SELECT seq, string_split(line, ',') AS f FROM production_lines)
@@ -119,3 +126,12 @@ SELECT name, ws AS window_start, ws + INTERVAL 1 DAY AS window_end,
        CAST(sum(quantity) AS BIGINT) AS sum_quantity, count(*) AS record_count
 FROM (SELECT *, CAST(CAST(date - INTERVAL 5 SECOND AS DATE) AS TIMESTAMP) + INTERVAL 5 SECOND AS ws
       FROM {_P}) GROUP BY 1, 2, 3"""
+
+SESSION_TOTALS_SQL = f"""
+WITH r AS (SELECT name, date AS t, quantity FROM ({VALID_PRODUCTION_SQL})),
+o AS (SELECT *, coalesce(t > lag(t) OVER w + INTERVAL 5 SECOND, true) AS opens FROM r
+      WINDOW w AS (PARTITION BY name ORDER BY t)),
+s AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name ORDER BY t) AS session FROM o)
+SELECT name, min(t) AS session_start, max(t) + INTERVAL 5 SECOND AS session_end,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS record_count
+FROM s GROUP BY name, session"""

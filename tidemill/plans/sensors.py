@@ -16,6 +16,7 @@ from tidemill.operators import running as run
 from tidemill.operators import windows as win
 from tidemill.operators.expiring import expiring_value_counts
 from tidemill.operators.joins import interval_join
+from tidemill.operators.scan import DEFAULT_SEQ_SPAN, Scan, prefix_scan
 from tidemill.sources.lines import Parsed, parse_readings as decode_readings
 from tidemill.sources.lines import parse_sensor_names as decode_names
 from tidemill.sources.lines import read_lines_table
@@ -168,6 +169,27 @@ def late_data_audit(spark: SparkSession, folder: str, size: int = 10, delay: int
                           "sum_vc", "accepted", "dropped")
 
 
+def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per sensor and UTC day, under the name that was in force at each reading.
+
+    Readings of one second are summed first.  Names and readings then go through one
+    block-split running maximum over time, which carries the latest name along.
+    """
+    taken = (readings(spark, folder).groupBy("id", "ts")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("vc").alias("low"), F.max("vc").alias("high"),
+                  F.sum(F.col("vc").cast("bigint")).alias("total")))
+    names = (parse_sensor_names(spark, folder).groupBy("id", "ts")
+             .agg(F.max(F.struct("seq", "name")).alias("last"))
+             .select("id", "ts", F.struct("ts", F.col("last.name").alias("name")).alias("named")))
+    both = taken.unionByName(names, allowMissingColumns=True).withColumn("is_reading", F.col("n").isNotNull())
+    known = prefix_scan(both, ["id"], ["ts", "is_reading"], [Scan("known", "max", F.col("named"))],
+                        [F.floor(F.col("ts") / DEFAULT_SEQ_SPAN)]).filter("is_reading")
+    day = F.expr(f"ts DIV {DAY_SECONDS} - IF(ts % {DAY_SECONDS} < 0, 1, 0)")
+    return (known.groupBy("id", day.alias("epoch_day"), F.col("known.name").alias("name"))
+            .agg(F.sum("n").alias("readings"), F.min("low").alias("min_vc"), F.max("high").alias("max_vc"),
+                 (F.sum("total") / F.sum("n")).alias("avg_vc")))
+
+
 def approx_distinct_sensors_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reporting sensors per UTC day (HyperLogLog++)."""
     r = readings(spark, folder)
@@ -335,3 +357,10 @@ FROM (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws FROM {_R})
 UNION ALL
 SELECT id, make_timestamp(ws * 1000000), NULL, CAST(sum(vc) AS BIGINT), true
 FROM (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws FROM {_R}) GROUP BY id, ws"""
+
+DAILY_REPORT_SQL = f"""
+WITH n AS (SELECT id, ts, arg_max(name, seq) AS name FROM ({VALID_NAMES_SQL}) GROUP BY id, ts)
+SELECT r.id, CAST(floor(r.ts / 86400) AS BIGINT) AS epoch_day, n.name, count(*) AS readings,
+       min(vc) AS min_vc, max(vc) AS max_vc, avg(vc) AS avg_vc
+FROM ({VALID_READINGS_SQL}) r ASOF LEFT JOIN n ON r.id = n.id AND r.ts >= n.ts
+GROUP BY ALL"""

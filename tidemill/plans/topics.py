@@ -47,6 +47,26 @@ def topic_b(spark: SparkSession, folder: str) -> DataFrame:
                                [*MESSAGE_KEYS, "publish_time"])
 
 
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per user from the messages of all topics; the latest known name and age win.
+
+    A message is one user object or an array of them.  A field that is missing or of the
+    wrong type leaves what earlier messages said.
+    """
+    v = js.parse("payload")
+    users = F.when(js.is_object(v), F.array(v)).when(js.is_array(v), F.try_variant_get(v, "$", "array<variant>"))
+    keys = ["publish_time", "topic", *MESSAGE_KEYS]
+    u = F.col("user")
+    said = (messages(spark, folder).select(*keys, F.posexplode(users).alias("position", "user"))
+            .filter(js.is_object(u))
+            .select(F.struct(*keys, "position").alias("at"), js.integer_field(u, "id", "bigint").alias("id"),
+                    js.string_field(u, "name").alias("name"), js.integer_field(u, "age").alias("age")))
+    return (said.filter("id IS NOT NULL").groupBy("id")
+            .agg(F.max_by("name", F.when(F.col("name").isNotNull(), F.col("at"))).alias("name"),
+                 F.max_by("age", F.when(F.col("age").isNotNull(), F.col("at"))).alias("age"),
+                 F.count(F.lit(1)).alias("mentions"), F.max("at.publish_time").alias("last_seen")))
+
+
 def topic_a_parsed(spark: SparkSession, folder: str):
     v = F.col("_v")
     fields = {"id": js.integer_field(v, "id"), "name": js.string_field(v, "name"),
@@ -217,3 +237,22 @@ SELECT kafka_partition, msg_offset,
 FROM (SELECT *, TRY_CAST(payload AS JSON) AS j FROM topic_messages WHERE topic = 'topic_a')
 WHERE json_type(j) = 'OBJECT'
 """
+
+USER_PROFILES_SQL = """
+WITH m AS (SELECT publish_time, topic, kafka_partition, msg_offset, CAST(payload AS JSON) AS v
+           FROM topic_messages WHERE json_valid(payload)),
+u AS (SELECT * EXCLUDE v, 0 AS pos, v AS e FROM m WHERE json_type(v) = 'OBJECT'
+      UNION ALL
+      SELECT * EXCLUDE (v, i), i AS pos, json_extract(v, '$[' || i || ']') AS e
+      FROM m, range(0, CAST(json_array_length(v) AS BIGINT)) r(i) WHERE json_type(v) = 'ARRAY'),
+f AS (SELECT struct_pack(a := publish_time, b := topic, c := kafka_partition, d := msg_offset, e := pos) AS moment,
+             publish_time,
+             CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) END AS id,
+             CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
+             CASE WHEN json_type(e, '$.age') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract_string(e, '$.age') AS INTEGER) END AS age
+      FROM u WHERE json_type(e) = 'OBJECT')
+SELECT id, arg_max(name, moment) FILTER (name IS NOT NULL) AS name, arg_max(age, moment) FILTER (age IS NOT NULL) AS age,
+       count(*) AS mentions, max(publish_time) AS last_seen
+FROM f WHERE id IS NOT NULL GROUP BY id"""

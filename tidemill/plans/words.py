@@ -62,6 +62,14 @@ def running_word_map(spark: SparkSession, folder: str) -> DataFrame:
         F.create_map("word", "count_so_far").alias("state"))
 
 
+def word_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word, the files that hold it, how often, and from which line."""
+    found = (tf.tokens(text_files(spark, folder)).filter("word <> ''").groupBy("word", "path")
+             .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").cast("bigint").alias("first_line")))
+    files = found.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    return found.join(files, "word").select("word", "path", "occurrences", "first_line", "files")
+
+
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tf.line_tokens(text_files(spark, folder))
 
@@ -115,6 +123,11 @@ SELECT path, line_no, pos, word,
        count(*) OVER (PARTITION BY word ORDER BY path, line_no, pos) AS count_so_far
 FROM ({TOKENS_SQL})"""
 
+WORD_FILE_INDEX_SQL = f"""
+SELECT word, path, count(*) AS occurrences, min(line_no) AS first_line,
+       count(*) OVER (PARTITION BY word) AS files
+FROM ({TOKENS_SQL}) WHERE word <> '' GROUP BY word, path"""
+
 TOKENIZE_SQL = f"""
 SELECT path, line_no,
        CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []
