@@ -5,7 +5,7 @@ import pytest
 
 from oracle import duck
 from tidemill.plans import outputs
-from tidemill.sinks.jdbc import merge_statement
+from tidemill.sinks.jdbc import merge_statement, mysql_statements
 
 
 @pytest.mark.parametrize("source,table", [("sensor_lines", "sensor_lines"),
@@ -52,6 +52,34 @@ def test_merge_statement_shape():
     assert "UPDATE SET sum_num = s.sum_num, sum_count = s.sum_count" in sql
 
 
+def test_mysql_statements_delete_then_upsert():
+    delete, upsert = mysql_statements("records", "records_staging", ["id"], ["id", "num"])
+    assert delete == "DELETE t FROM records t JOIN records_staging s ON t.id = s.id WHERE s._delete"
+    assert upsert == ("INSERT INTO records (id, num) SELECT s.id, s.num FROM records_staging s "
+                      "WHERE NOT s._delete ON DUPLICATE KEY UPDATE records.num = s.num")
+
+
+def test_upsert_table_writes_changes_only_and_compacts(spark, tmp_path):
+    from tidemill.sinks.upsert import VersionedTable
+    schema = "k int, v string, _delete boolean"
+    table = VersionedTable(spark, str(tmp_path / "t"), "k int, v string", ["k"], compact_after=3)
+    table.upsert(spark.createDataFrame([(k, "first", False) for k in range(1000)], schema), 0)
+    want = dict.fromkeys(range(1000), "first")
+    for batch in range(1, 9):
+        changes = [(batch, f"b{batch}", False), (500 + batch, None, True), (2000, f"b{batch}", False)]
+        assert table.upsert(spark.createDataFrame(changes, schema), batch)
+        written = tmp_path / "t" / f"changes={batch:012d}"
+        assert spark.read.parquet(str(written)).count() == 3
+        want |= {batch: f"b{batch}", 2000: f"b{batch}"}
+        del want[500 + batch]
+        # a job that starts again after a stop hands over the same batch
+        again = VersionedTable(spark, str(tmp_path / "t"), "k int, v string", ["k"])
+        assert not again.upsert(spark.createDataFrame([(1, "replayed", False)], schema), batch)
+        assert {r.k: r.v for r in again.read().collect()} == want
+    folders = {path.name.split("=")[0] + path.name[-1] for path in (tmp_path / "t").iterdir()}
+    assert {"full5", "full8"} <= folders and not {"changes0", "changes1", "full2"} & folders
+
+
 def test_fan_out_sends_changes_to_every_output(spark, sf001):
     from tidemill.sinks.fanout import fan_out, files_output
     work = tempfile.mkdtemp(prefix="tidemill-fan-")

@@ -5,27 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a lookup ships to every worker.  Above it the
-# same join runs as a shuffle join, with adaptive skew splitting on the fact side.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table, in bytes of text, that a join ships to every worker on request.
+BROADCAST_BYTES = 256 << 20
 
 
-def fits_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``row_limit`` rows (checked with a bounded count)."""
-    return dim.limit(row_limit + 1).count() <= row_limit
+def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether ``dim``, measured as text, is small enough to ship to every worker."""
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= limit
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left",
-                broadcast: bool | None = None, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension only when its size allows.
+                broadcast: bool | None = None) -> DataFrame:
+    """Join facts to a dimension.
 
-    ``broadcast=None`` checks the row count; ``True`` still checks and falls back
-    to a shuffle join when the dimension is too large; ``False`` forces a shuffle.
+    Spark chooses the join unless ``broadcast`` says otherwise: ``True`` ships the
+    dimension to every worker if its measured size allows, ``False`` forces a shuffle.
     """
-    use_broadcast = broadcast is not False and fits_broadcast(dim, row_limit)
-    if use_broadcast:
-        return facts.join(F.broadcast(dim), on, how)
-    return facts.join(dim.hint("merge"), on, how)
+    if broadcast is False:
+        return facts.join(dim.hint("merge"), on, how)
+    return facts.join(F.broadcast(dim) if broadcast and fits_broadcast(dim) else dim, on, how)
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

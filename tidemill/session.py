@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,11 +39,21 @@ def build_session(master: str | None = None, app_name: str = "tidemill",
     return builder.getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; only a local session without one gets its own."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
+    return context.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for one run of a job, in the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
-
-
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one parquet table from a folder of tables."""
-    return spark.read.parquet(table_path(folder, name))

@@ -16,11 +16,12 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from tidemill.functions.time import ntz_to_epoch_seconds, seconds_after_epoch, window_start_seconds
 from tidemill.sinks.upsert import VersionedTable
 from tidemill.sources import cdc
 
@@ -192,8 +193,11 @@ def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
     target = VersionedTable(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = _daily_deltas(batch, shift)
-        target.apply(batch_id, lambda current: merge_daily_deltas(current, deltas))
+        deltas = _daily_deltas(batch, shift).persist()  # a second run would repeat the stateful step
+        try:
+            target.apply(batch_id, deltas, lambda current: merge_daily_deltas(current, deltas))
+        finally:
+            deltas.unpersist()
 
     writer = (changes.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -215,6 +219,61 @@ def read_daily_statistics(spark: SparkSession, target_root: str) -> DataFrame:
         F.col("sum_num").alias("total_quantity"), F.col("sum_count").alias("inventory_count"))
 
 
+# Totals of the records made in one step of a day.
+STEP_DDL = ("product_id int, step_start timestamp_ntz, sum_num bigint, nonnull_count bigint, "
+            "record_count bigint")
+
+
+def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, checkpoint_dir: str,
+                      step_seconds: int = 5, available_now: bool = True,
+                      max_files_per_trigger: int | None = None):
+    """Keep totals per product and ``step_seconds`` of production time from the record log.
+
+    A batch rewrites only the steps it touches, and a step whose records have all gone is
+    removed.  ``read_day_to_date`` adds the steps of each day up.
+    """
+    envelopes = cdc.of_table(
+        cdc.read_envelope_stream(spark, source_dir, cdc.YIELD_RECORD_DDL, max_files_per_trigger),
+        "plant_ops", "yield_records")
+    changes = normalized_changes(envelopes, cdc.YIELD_RECORD_DDL)
+    keys = ["product_id", "step_start"]
+    target = VersionedTable(spark, target_root, STEP_DDL, keys)
+    start = seconds_after_epoch(window_start_seconds(ntz_to_epoch_seconds("production_date"), step_seconds))
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*[F.sum(name).alias(name)
+                                          for name in ("sum_num", "nonnull_count", "record_count")])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        deltas = add_up(batch.dropna(subset=["product_id", "production_date"]).select(
+            "product_id", start.alias("step_start"),
+            (F.col("weight") * F.coalesce("num", F.lit(0)).cast("bigint")).alias("sum_num"),
+            F.when(F.col("num").isNull(), 0).otherwise(F.col("weight")).alias("nonnull_count"),
+            F.col("weight").alias("record_count"))).persist()
+        try:
+            target.apply(batch_id, deltas, lambda current: add_up(current.unionByName(deltas))
+                         .filter("record_count > 0"))
+        finally:
+            deltas.unpersist()
+
+    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="5 seconds")
+    return writer.start()
+
+
+def read_day_to_date(spark: SparkSession, target_root: str, step_seconds: int = 5) -> DataFrame:
+    """Totals per product from midnight to the end of each step that holds a record."""
+    steps = VersionedTable(spark, target_root, STEP_DDL, ["product_id", "step_start"]).read()
+    so_far = Window.partitionBy("product_id", "window_start").orderBy("step_start")
+    total = lambda name: F.sum(name).over(so_far)
+    return steps.withColumn("window_start", F.date_trunc("day", "step_start").cast("timestamp_ntz")).select(
+        "product_id", "window_start",
+        (F.col("step_start") + F.make_dt_interval(secs=F.lit(step_seconds))).alias("window_end"),
+        F.when(total("nonnull_count") > 0, total("sum_num")).alias("sum_num"),
+        total("record_count").alias("record_count"))
+
+
 def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root: str,
                  checkpoint_dir: str, db: str, table: str, key: str = "id",
                  available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -222,9 +281,9 @@ def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root
     """Mirror a captured table into an upsert table keyed by ``key`` (deletes remove rows).
 
     ``apply(changes, batch_id)`` receives one row per changed key with a ``_delete``
-    flag; the default rewrites a ``VersionedTable`` snapshot at ``target_root``.
-    For large tables pass ``sinks.upsert.merge_into`` (Delta/Iceberg ``MERGE``) or
-    a ``sinks.jdbc.upsert_jdbc`` wrapper, which touch only the changed keys.
+    flag; the default writes it to a ``VersionedTable`` at ``target_root``.  Pass
+    ``sinks.upsert.merge_into`` (Delta/Iceberg ``MERGE``) or a ``sinks.jdbc.upsert_jdbc``
+    wrapper for other targets.
     """
     fields = _image_fields(row_ddl)
     envelopes = cdc.of_table(

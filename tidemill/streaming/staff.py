@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import code_label
-from tidemill.operators.joins import lookup_join
 from tidemill.sinks.upsert import VersionedTable
 from tidemill.sources import cdc
 from tidemill.streaming.cdc import normalize_staged, stage_changes
@@ -53,7 +52,7 @@ def _touched_codes(changes: DataFrame, schema: str) -> DataFrame:
 def denormalized_rows(emps: DataFrame, depts: DataFrame) -> DataFrame:
     labels = (depts.filter(F.col("dept_code").isNotNull()).groupBy("dept_code")
               .agg(F.min_by(code_label("dept_code", "dept_name"), "id").alias("dept")))
-    return (emps.join(F.broadcast(labels), "dept_code", "left")
+    return (emps.join(labels, "dept_code", "left")
             .select("id", "emp_code", "emp_name",
                     F.coalesce("dept", F.lit("null-null")).alias("dept")))
 
@@ -63,7 +62,7 @@ def headcount_rows(emps: DataFrame, depts: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("headcount")))
     names = (depts.filter(F.col("dept_name").isNotNull()).groupBy("dept_code")
              .agg(F.array_join(F.array_sort(F.collect_set("dept_name")), ",").alias("dept_names")))
-    return counts.join(F.broadcast(names), "dept_code", "left")
+    return counts.join(names, "dept_code", "left")
 
 
 def start_staff_jobs(spark: SparkSession, staff_dir: str, dept_dir: str, target_root: str,
@@ -96,7 +95,7 @@ def start_staff_jobs(spark: SparkSession, staff_dir: str, dept_dir: str, target_
                      .unionByName(_touched_codes(emp_batch, EMP_SCHEMA)).distinct())
             changed_ids = emp_batch.select(F.col("key").alias("id")).distinct()
             affected = (changed_ids.unionByName(
-                emps.join(F.broadcast(_touched_codes(dept_batch, DEPT_SCHEMA)), "dept_code")
+                emps.join(_touched_codes(dept_batch, DEPT_SCHEMA), "dept_code")
                 .select("id")).distinct())
             rows = denormalized_rows(emps.join(affected, "id", "left_semi"), depts)
             gone = affected.join(emps, "id", "left_anti")
@@ -124,7 +123,8 @@ def start_staff_jobs(spark: SparkSession, staff_dir: str, dept_dir: str, target_
 def read_target(spark: SparkSession, target_root: str, name: str) -> DataFrame:
     schema = {"emp": EMP_SCHEMA, "dept": DEPT_SCHEMA, "sys_emp_dept": DENORM_SCHEMA,
               "dept_headcount": HEADCOUNT_SCHEMA}[name]
-    return VersionedTable(spark, f"{target_root}/{name}", schema, []).read()
+    key = "dept_code" if name == "dept_headcount" else "id"
+    return VersionedTable(spark, f"{target_root}/{name}", schema, [key]).read()
 
 
 def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_root: str,
@@ -133,8 +133,8 @@ def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_ro
     """Enrich each employee change with the department names in force when its batch runs.
 
     The department mirror kept by ``start_staff_jobs`` at ``target_root`` is the
-    control state: every micro-batch reads its newest snapshot, reduces it to one
-    name per code, checks its size and broadcasts it to the join.  Output rows:
+    control state: every micro-batch reads its current rows, reduces them to one
+    name per code and joins them.  Output rows:
     ``msg_offset, id, dept_code, dept_name, batch_id``.
     """
     emp_env = cdc.of_table(cdc.read_envelope_stream(spark, staff_dir, cdc.EMPLOYEE_DDL),
@@ -146,7 +146,7 @@ def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_ro
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         names = (depts.read().filter(F.col("dept_code").isNotNull()).groupBy("dept_code")
                  .agg(F.min_by("dept_name", "id").alias("dept_name")))
-        (lookup_join(batch, names, "dept_code", "left")
+        (batch.join(names, "dept_code", "left")
          .select("msg_offset", "id", "dept_code", "dept_name")
          # a folder per batch, so that a replayed batch replaces itself
          .write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}"))
