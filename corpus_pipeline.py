@@ -13,13 +13,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.checkpoints import shared_folder
 from tidemill.llm.files import tokenizer_file
 from tidemill.llm.jobs import GOOD_ENOUGH
 from tidemill.llm.language_id import language, learn_languages
 from tidemill.llm.near_duplicates import near_duplicates
 from tidemill.llm.packing import cut_pieces, pack
 from tidemill.llm.quality import learn_quality, quality
+from tidemill.session import shared_folder
 
 
 def _where(docs: DataFrame, value: Column, condition: str) -> DataFrame:

@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; only a local session without one gets its own."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        if not context.master.startswith("local["):
-            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
-    return context.getCheckpointDir()
+from tidemill.session import shared_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
