@@ -47,6 +47,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_of_almost_similar_documents(spark):
+    """Made-up texts: all share a template, which makes them 0.76 alike, and planted pairs are 0.81 alike."""
+    texts = {}
+    for k in range(2400):
+        own = [f"own{k}_{i}" for i in range(31)]
+        if k % 40 == 1:
+            own[:8] = [f"own{k - 1}_{i}" for i in range(8)]
+        texts[k] = " ".join([*own, *(f"template{i}" for i in range(200))])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {k: k - 1 if k % 40 == 1 else k for k in texts}
+
+
 def test_components_follow_long_paths(spark):
     path = spark.range(200).select((F.col("id") * 7 % 201).alias("a"), ((F.col("id") + 1) * 7 % 201).alias("b"))
     both = path.unionByName(spark.createDataFrame([(500, 501), (501, 500), (600, 600)], "a long, b long"))

@@ -10,7 +10,8 @@ rows are sorted by key over all tasks, and under one key by further MinHash valu
 so that the most similar documents stand side by side.  Neighbours become candidate
 pairs: a key shared by many documents gives as many pairs as it has documents, and
 over all tables a document meets those most like it.  Candidates are confirmed on
-their full sets, and links are followed to connected components.
+their full sets, and links are followed to connected components.  Where documents
+crowd just below the least similarity, all of a crowd are compared with each other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.checkpoints import saved
@@ -29,8 +31,8 @@ from tidemill.llm.lookup import slices, strings
 SIDE = 9          # half keys on each side; two MinHash values make one
 PERCENT = 80      # least similarity of linked documents
 BYTES_AT_ONCE = 400_000
-BITMAP = 8_192    # bits that stand for a set where almost linked groups are compared
-PARTS = 16        # into which the larger of two such groups is dealt
+AT_ONCE = 1_024   # documents in each part of a crowd
+COLUMNS = 4_096   # word pairs counted at once when two parts are compared
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -175,57 +177,75 @@ def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     return likely.join(text["a"], "a").join(text["b"], "b").mapInArrow(_confirm, "a long, b long, linked boolean")
 
 
-def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In place of ``text`` its set of word pairs as BITMAP bits, each hash setting one (``bits``)."""
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of ``text`` the hashes of its set of word pairs (``hashes``)."""
     for batch in batches:
         for part in slices(batch, ["text"], BYTES_AT_ONCE):
-            rows = []
-            for hashes in shingle_hashes(strings(part["text"])):
-                bits = np.zeros(BITMAP, np.uint8)
-                bits[hashes % np.uint64(BITMAP)] = 1
-                rows.append(np.packbits(bits).view(np.int64))
-            bits = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (BITMAP // 64), np.concatenate(rows))
-            yield pa.RecordBatch.from_arrays([part["id"], part["size"], part["group"], bits], ["id", "size", "group", "bits"])
+            sets = list(shingle_hashes(strings(part["text"])))
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            hashes = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+            names = ["id", "component", "crowd", "parts"]
+            yield pa.RecordBatch.from_arrays([*(part[name] for name in names), hashes], [*names, "hashes"])
+
+
+def _links(rows: pa.Table) -> pa.Table:
+    """Similar pairs ``a``, ``b`` of documents of two parts of a crowd, one for each two components."""
+    rows = rows.combine_chunks()
+    ids, component, part = (rows[name].to_numpy() for name in ("id", "component", "part"))
+    sizes = pc.list_value_length(rows["hashes"]).to_numpy().astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    owner = np.repeat(place, sizes)
+    ids, component, part, sizes = (x[order] for x in (ids, component, part, sizes))
+    # one part is compared with itself, two with each other
+    middle = np.searchsorted(part, part[-1])
+    left = slice(0, middle or len(ids))
+    right = slice(middle, len(ids))
+
+    _, column, times = np.unique(pc.list_flatten(rows["hashes"]).to_numpy(), return_inverse=True, return_counts=True)
+    shared = times > 1  # a hash of one document only adds to no pair
+    number = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], number[column[shared[column]]]
+    by_column = np.argsort(column, kind="stable")
+    owner, column = owner[by_column], column[by_column]
+    common = np.zeros((left.stop, len(ids) - middle), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        at = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(ids), COLUMNS), np.float32)
+        has[owner[at], column[at] - start] = 1
+        common += has[left] @ has[right].T
+
+    least = np.float32(PERCENT) * (sizes[left, None] + sizes[None, right])
+    a, b = np.nonzero(((100 + PERCENT) * common >= least) & (component[left, None] != component[None, right]))
+    b += middle
+    ends = np.sort([component[a], component[b]], axis=0)
+    first = np.unique(ends, axis=1, return_index=True)[1] if len(a) else a
+    return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
 
 
 def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that may link two components of which some documents are almost alike.
+    """Links ``a``, ``b`` between components that lie in one crowd.
 
-    Two groups of near copies can be linked through a few of their documents only,
-    which need not have been neighbours.  All pairs between such groups are held
-    against a bound inside the join; only those that it can't rule out come out.
+    Where many documents are almost alike, for instance by a long template, two that
+    are similar enough need not have been neighbours under any key.  Those between
+    them were, and were alike enough to be tested: tested pairs, linked or not, join
+    such documents to a crowd.  Within a crowd of several components all documents are
+    compared by their full sets, a part of the crowd with another at a time.
     """
-    group = classes.select("id", "size").join(linked, F.col("id") == F.col("node"), "left").select(
-        "id", "size", F.coalesce("component", "id").alias("group"))
-    of = {c: group.select(F.col("id").alias(c), F.col("group").alias(f"of_{c}")) for c in "ab"}
-    near = saved(tested.where(~F.col("linked")).join(of["a"], "a").join(of["b"], "b").where("of_a != of_b")
-                 .select(F.least("of_a", "of_b").alias("x"), F.greatest("of_a", "of_b").alias("y")).distinct())
-    met = near.select(F.explode(F.array("x", "y")).alias("group")).distinct()
-    members = saved(group.join(met, "group").join(texts, "id").mapInArrow(
-        _bitmaps, "id long, size long, group long, bits array<long>"))
-    counts = members.groupBy("group").agg(F.count("*").alias("n"))
-    for c in "xy":
-        near = near.join(counts.select(F.col("group").alias(c), F.col("n").alias(f"n_{c}")), c)
-    # the smaller group's documents go to every part of the larger group
-    smaller = F.col("n_x") <= F.col("n_y")
-    near = near.select(F.when(smaller, F.col("x")).otherwise(F.col("y")).alias("group"),
-                       F.when(smaller, F.col("y")).otherwise(F.col("x")).alias("other"))
-    few = near.join(members, "group").select(
-        "other", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"),
-        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part_a"))
-    many = members.select(F.col("group").alias("other_b"), F.col("id").alias("b"), F.col("size").alias("size_b"),
-                          F.col("bits").alias("bits_b"), F.pmod(F.hash("id"), F.lit(PARTS)).alias("part_b"))
-
-    def beyond(one: str, two: str) -> Column:
-        """At least so many of one set's word pairs are not in the other."""
-        return F.aggregate(F.zip_with(one, two, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
-                           F.lit(0), lambda total, n: total + n)
-
-    close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT
-    common = F.least(F.col("size_a") - beyond("bits_a", "bits_b"), F.col("size_b") - beyond("bits_b", "bits_a"))
-    possible = common * 100 >= (F.col("size_a") + F.col("size_b") - common) * PERCENT
-    pairs = few.join(many, (F.col("other") == F.col("other_b")) & (F.col("part_a") == F.col("part_b")) & close & possible)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    crowds = components(tested).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+    members = saved(crowds.join(linked, F.col("id") == F.col("node"), "left").select(
+        "id", "crowd", F.coalesce("component", "id").alias("component")))
+    mixed = members.groupBy("crowd").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
+        # of two documents the only pair was tested
+        "low != high AND n > 2").select("crowd", F.ceil(F.col("n") / AT_ONCE).cast("int").alias("parts"))
+    sets = members.join(mixed, "crowd").join(texts, "id").select("id", "component", "crowd", "parts", "text").mapInArrow(
+        _hashed, "id long, component long, crowd long, parts int, hashes array<long>")
+    part = F.pmod(F.hash("id"), F.col("parts"))
+    dealt = sets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.select("crowd", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
+                        "part", "id", "component", "hashes").groupBy("crowd", "x", "y").applyInArrow(_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -253,10 +273,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tested = saved(_compared(pairs, classes, texts))
     edges = tested.where("linked")
     linked = components(edges)
-    missed = _missed(tested, linked, classes, texts).join(tested, ["a", "b"], "left_anti")
-    more = saved(_compared(missed, classes, texts).where("linked"))
+    more = saved(_missed(tested, linked, classes, texts))
     if not more.isEmpty():
-        linked = components(edges.unionByName(more))
+        linked = components(edges.select("a", "b").unionByName(more))
     of_class = classes.select("digest", F.col("id").alias("class")).join(
         linked, F.col("class") == F.col("node"), "left").select("digest", F.coalesce("component", "class").alias("component"))
     component = F.coalesce("component", "id")
