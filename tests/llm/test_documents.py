@@ -60,6 +60,17 @@ def test_near_duplicates_in_a_crowd_of_almost_similar_documents(spark):
     assert found == {k: k - 1 if k % 40 == 1 else k for k in texts}
 
 
+def test_pipeline_compares_documents_by_runs_of_five_words(spark):
+    """Made-up texts: two with a twentieth of their words changed differ by runs of five, two with one changed do not."""
+    words = [f"w{i}" for i in range(200)]
+    texts = [words, [f"new{i}" if i % 20 == 10 else w for i, w in enumerate(words)], ["new", *words[1:]],
+             ["a", "b", "c"], ["A", "b", "c"], ["a", "b"], []]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 3, 5, 6}
+    assert {r.doc_id for r in near_duplicates(docs, length=2).where("kept").collect()} == {0, 3, 5, 6}
+
+
 def test_components_follow_long_paths(spark):
     path = spark.range(200).select((F.col("id") * 7 % 201).alias("a"), ((F.col("id") + 1) * 7 % 201).alias("b"))
     both = path.unionByName(spark.createDataFrame([(500, 501), (501, 500), (600, 600)], "a long, b long"))

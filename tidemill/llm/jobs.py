@@ -57,8 +57,8 @@ def similar_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near-duplicate documents, each with one document to keep."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    """Groups of documents that share most word pairs, each with one document to keep."""
+    return near_duplicates(_table(spark, folder, "documents"), length=2)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-Documents are compared by their sets of word pairs.  Each band key of a plain
+Documents are compared by their sets of shingles: runs of a few words.  Each band key of a plain
 MinHash index needs hash functions of its own; here two small collections of
 ``SIDE`` half keys are computed, and every combination of a left and a right half
 is the key of one table.  ``SIDE`` squared tables thus cost 2 * ``SIDE`` half keys.
@@ -17,6 +17,7 @@ crowd just below the least similarity, all of a crowd are compared with each oth
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ SIDE = 9          # half keys on each side; two MinHash values make one
 PERCENT = 80      # least similarity of linked documents
 BYTES_AT_ONCE = 400_000
 AT_ONCE = 1_024   # documents in each part of a crowd
-COLUMNS = 4_096   # word pairs counted at once when two parts are compared
+COLUMNS = 4_096   # shingles counted at once when two parts are compared
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -61,11 +62,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_hashes(texts: list[str]) -> Iterator[np.ndarray]:
-    """Sorted 64-bit hashes of each text's set of word pairs.
+def shingle_hashes(texts: list[str], length: int = 2) -> Iterator[np.ndarray]:
+    """Sorted 64-bit hashes of each text's set of shingles, runs of ``length`` words.
 
-    Words are runs of other than ASCII white space, A-Z in lower case.  A text of one
-    word gives that word, one without words nothing.
+    Words are runs of other than ASCII white space, A-Z in lower case.  A text of fewer
+    words gives all of them as one shingle, one without words nothing.
     """
     data = [text.encode("utf-8", "surrogatepass").lower() for text in texts]
     flat = np.frombuffer(b" ".join(data) + b" ", np.uint8)
@@ -75,20 +76,23 @@ def shingle_hashes(texts: list[str]) -> Iterator[np.ndarray]:
     change = np.flatnonzero(np.diff(np.append(True, space)))
     start, end = change[::2], change[1::2]
     words = _mixed((total[end] - total[start]) * inverse[start])
-    pairs = _mixed(words[:-1] * np.uint64(3) + words[1:])
+    runs = [words]  # by their number of words
+    for more in range(1, length):
+        runs.append(_mixed(runs[-1][:-1] * np.uint64(3) + words[more:]))
     ends = np.cumsum([len(d) + 1 for d in data])
     edges = np.searchsorted(start, [0, *ends]).tolist()
     for a, b in zip(edges, edges[1:], strict=False):
-        yield np.unique(pairs[a:b - 1]) if b - a > 1 else words[a:b]
+        size = min(length, b - a)
+        yield np.unique(runs[size - 1][a:b - size + 1]) if size else words[:0]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Per text: ``size`` of its set, a 128-bit ``digest`` of it, and its ``lows``: 4 * SIDE MinHash values."""
     times, plus = _RANDOM[0][:, None], _RANDOM[1][:, None]
     for batch in batches:
         for part in slices(batch, ["text"], BYTES_AT_ONCE):
             sizes, digests, lows = [], [], []
-            for hashes in shingle_hashes(strings(part["text"])):
+            for hashes in shingle_hashes(strings(part["text"]), length):
                 low = np.full(len(times), np.iinfo(np.uint64).max)
                 for k in range(0, len(hashes), 4_096):
                     low = np.minimum(low, ((hashes[None, k:k + 4_096] ^ plus) * times).min(axis=1))
@@ -145,12 +149,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(np.array([-1]), node[-1:], known=False)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether the full sets of word pairs of two texts are similar enough (``linked``)."""
+def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Whether the full sets of shingles of two texts are similar enough (``linked``)."""
 
-    def pairs(text: str) -> set:
+    def shingles(text: str) -> set:
         words = text.encode("utf-8", "surrogatepass").lower().split()
-        return set(zip(words, words[1:], strict=False)) or set(words)
+        return set(zip(*(words[k:] for k in range(length)), strict=False)) or {tuple(words)}
 
     last, mine = None, set()
     for batch in batches:
@@ -158,14 +162,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             linked = []
             for a, b in zip(strings(part["text_a"]), strings(part["text_b"]), strict=True):
                 if a != last:
-                    last, mine = a, pairs(a)
-                other = pairs(b)
+                    last, mine = a, shingles(a)
+                other = shingles(b)
                 common = len(mine & other)
                 linked.append(100 * common >= PERCENT * (len(mine) + len(other) - common))
             yield pa.RecordBatch.from_arrays([part["a"], part["b"], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
-def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Of pairs ``a``, ``b`` those at all likely, with whether the full texts link them (``linked``)."""
     side = {c: classes.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("lows").alias(f"lows_{c}"))
             for c in "ab"}
@@ -174,14 +178,15 @@ def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     agree = F.size(F.filter(F.zip_with("lows_a", "lows_b", lambda x, y: x == y), lambda x: x))
     likely = (pairs.join(side["a"], "a").join(side["b"], "b").where(close & (agree >= 2 * SIDE)).select("a", "b"))
     text = {c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
-    return likely.join(text["a"], "a").join(text["b"], "b").mapInArrow(_confirm, "a long, b long, linked boolean")
+    return likely.join(text["a"], "a").join(text["b"], "b").mapInArrow(
+        partial(_confirm, length=length), "a long, b long, linked boolean")
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In place of ``text`` the hashes of its set of word pairs (``hashes``)."""
+def _hashed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """In place of ``text`` the hashes of its set of shingles (``hashes``)."""
     for batch in batches:
         for part in slices(batch, ["text"], BYTES_AT_ONCE):
-            sets = list(shingle_hashes(strings(part["text"])))
+            sets = list(shingle_hashes(strings(part["text"]), length))
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             hashes = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
             names = ["id", "component", "crowd", "parts"]
@@ -224,7 +229,7 @@ def _links(rows: pa.Table) -> pa.Table:
     return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
 
 
-def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _missed(tested: DataFrame, linked: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Links ``a``, ``b`` between components that lie in one crowd.
 
     Where many documents are almost alike, for instance by a long template, two that
@@ -241,15 +246,16 @@ def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: Dat
         # of two documents the only pair was tested
         "low != high AND n > 2").select("crowd", F.ceil(F.col("n") / AT_ONCE).cast("int").alias("parts"))
     sets = members.join(mixed, "crowd").join(texts, "id").select("id", "component", "crowd", "parts", "text").mapInArrow(
-        _hashed, "id long, component long, crowd long, parts int, hashes array<long>")
+        partial(_hashed, length=length), "id long, component long, crowd long, parts int, hashes array<long>")
     part = F.pmod(F.hash("id"), F.col("parts"))
     dealt = sets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return dealt.select("crowd", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
                         "part", "id", "component", "hashes").groupBy("crowd", "x", "y").applyInArrow(_links, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents whose sets of word pairs are at least ``PERCENT`` percent alike.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    length: int = 2) -> DataFrame:
+    """Group documents whose sets of shingles, runs of ``length`` words, are at least ``PERCENT`` percent alike.
 
     One row per document: its id, ``n_shingles`` (size of its set), ``component_id``
     (the smallest id it is linked with, directly or through others) and ``kept``
@@ -258,7 +264,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = saved(texts.mapInArrow(_signatures, "id long, size long, digest binary, lows array<int>"))
+    signed = saved(texts.mapInArrow(partial(_signatures, length=length), "id long, size long, digest binary, lows array<int>"))
     classes = saved(signed.where("size > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("lows").alias("lows")))
     tables = classes.select("id", "lows").mapInArrow(_table_rows, "key long, near long, id long")
@@ -270,10 +276,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "before", F.lag("id").over(Window.partitionBy("key").orderBy("near", "id")))
     pairs = (met.unionByName(ends).where(F.col("before") != F.col("id"))
              .select(F.least("before", "id").alias("a"), F.greatest("before", "id").alias("b")).distinct())
-    tested = saved(_compared(pairs, classes, texts))
+    tested = saved(_compared(pairs, classes, texts, length))
     edges = tested.where("linked")
     linked = components(edges)
-    more = saved(_missed(tested, linked, classes, texts))
+    more = saved(_missed(tested, linked, texts, length))
     if not more.isEmpty():
         linked = components(edges.select("a", "b").unionByName(more))
     of_class = classes.select("digest", F.col("id").alias("class")).join(
