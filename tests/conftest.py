@@ -2,10 +2,9 @@ import os
 
 import pytest
 
+from oracle import DATA_ROOT
 from tidemill.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
 
 def data_dir(sf: str = "0.01") -> str:
     return os.path.join(DATA_ROOT, f"sf{sf}")

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import duck
 from tidemill.plans import outputs
@@ -59,25 +60,27 @@ def test_mysql_statements_delete_then_upsert():
                       "WHERE NOT s._delete ON DUPLICATE KEY UPDATE records.num = s.num")
 
 
-def test_upsert_table_writes_changes_only_and_compacts(spark, tmp_path):
-    from tidemill.sinks.upsert import VersionedTable
-    schema = "k int, v string, _delete boolean"
-    table = VersionedTable(spark, str(tmp_path / "t"), "k int, v string", ["k"], compact_after=3)
-    table.upsert(spark.createDataFrame([(k, "first", False) for k in range(1000)], schema), 0)
-    want = dict.fromkeys(range(1000), "first")
-    for batch in range(1, 9):
-        changes = [(batch, f"b{batch}", False), (500 + batch, None, True), (2000, f"b{batch}", False)]
-        assert table.upsert(spark.createDataFrame(changes, schema), batch)
-        written = tmp_path / "t" / f"changes={batch:012d}"
-        assert spark.read.parquet(str(written)).count() == 3
-        want |= {batch: f"b{batch}", 2000: f"b{batch}"}
+def test_keyed_changes_write_only_changed_rows_and_can_be_replayed(spark, tmp_path):
+    from tidemill.sinks.upsert import KeyedChanges
+    table = KeyedChanges(spark, str(tmp_path / "t"), "k int, n int", ["k"])
+    assert table.read().count() == 0
+    schema = "k int, n int, _delete boolean"
+    table.write(spark.createDataFrame([(k, 1, False) for k in range(1000)], schema), 0)
+    want = dict.fromkeys(range(1000), 1)
+    for batch in range(1, 5):
+        touched = spark.createDataFrame([(1,), (500 + batch,), (2000,)], "k int")
+
+        def merge(current):
+            kept = current.filter(F.col("k") != 500 + batch).withColumn("n", F.col("n") + 1)
+            return kept.unionByName(spark.createDataFrame([(2000, 1)], "k int, n int")) if batch == 1 else kept
+
+        for _ in range(2):  # as after a restart that hands the batch over again
+            table.merge(batch, touched, merge)
+        assert spark.read.parquet(str(tmp_path / "t" / f"batch_id={batch}")).count() == 3
+        want |= {1: want[1] + 1, 2000: want.get(2000, 0) + 1}
         del want[500 + batch]
-        # a job that starts again after a stop hands over the same batch
-        again = VersionedTable(spark, str(tmp_path / "t"), "k int, v string", ["k"])
-        assert not again.upsert(spark.createDataFrame([(1, "replayed", False)], schema), batch)
-        assert {r.k: r.v for r in again.read().collect()} == want
-    folders = {path.name.split("=")[0] + path.name[-1] for path in (tmp_path / "t").iterdir()}
-    assert {"full5", "full8"} <= folders and not {"changes0", "changes1", "full2"} & folders
+        assert {row.k: row.n for row in table.read().collect()} == want
+    assert table.read(before=1).count() == 1000
 
 
 def test_fan_out_sends_changes_to_every_output(spark, sf001):
@@ -95,7 +98,6 @@ def test_fan_out_sends_changes_to_every_output(spark, sf001):
 
 
 def test_folder_readers_match_tables(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
     from tidemill.sources import tagged
     from tidemill.sources.textfiles import file_inventory, read_text_folder
     for table in ("order_lines", "product_lines"):

@@ -35,18 +35,6 @@ def test_daily_yield_stream_equals_batch_and_resumes(spark, sf001):
     assert_same(got, cdc_yield.DAILY_YIELD_SQL, sf001, drop=("update_time",))
 
 
-def test_replayed_batch_is_skipped(spark):
-    from tidemill.sinks.upsert import VersionedTable
-    root = os.path.join(tempfile.mkdtemp(prefix="tidemill-upsert-"), "t")
-    t = VersionedTable(spark, root, "k int, v string", ["k"])
-    ch = spark.createDataFrame([(1, "a", False), (2, "b", False)], "k int, v string, _delete boolean")
-    assert t.upsert(ch, 0)
-    ch2 = spark.createDataFrame([(1, None, True), (3, "c", False)], "k int, v string, _delete boolean")
-    assert t.upsert(ch2, 1)
-    assert not t.upsert(ch2, 1)
-    assert sorted(tuple(r) for r in t.read().collect()) == [(2, "b"), (3, "c")]
-
-
 def test_mirror_stream_equals_batch(spark, sf001):
     from tidemill.plans import staff
     from tidemill.sources import cdc
@@ -60,15 +48,15 @@ def test_mirror_stream_equals_batch(spark, sf001):
                             max_files_per_trigger=1)
     q.awaitTermination(300)
     q.stop()
-    from tidemill.sinks.upsert import VersionedTable
-    got = VersionedTable(spark, target, "id bigint, emp_code int, emp_name string, dept_code int",
+    from tidemill.sinks.upsert import KeyedChanges
+    got = KeyedChanges(spark, target, "id bigint, emp_code int, emp_name string, dept_code int",
                          ["id"]).read()
     assert_same(got, staff.CURRENT_EMP_SQL, sf001)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_staff_stream_targets_equal_batch(spark, folder_name):
-    from conftest import DATA_ROOT
+    from oracle import DATA_ROOT
     from tidemill.plans import staff
     from tidemill.streaming import staff as staff_stream
     sf001 = os.path.join(DATA_ROOT, folder_name)
@@ -132,7 +120,7 @@ def test_enrich_with_department_control_state(spark, sf001):
 
 
 def test_daily_yield_stream_on_odd_tables(spark):
-    from conftest import DATA_ROOT
+    from oracle import DATA_ROOT
     odd = os.path.join(DATA_ROOT, "odd")
     work = tempfile.mkdtemp(prefix="tidemill-odd-")
     src, target, ckpt = (os.path.join(work, n) for n in ("src", "target", "ckpt"))

@@ -15,7 +15,7 @@ from tidemill.streaming import topics as st
 @pytest.fixture(params=["sf0.001", "odd"])
 def sf001(request):
     """Each stream test runs on the small tables and on the odd ones (nulls, repeats)."""
-    from conftest import DATA_ROOT
+    from oracle import DATA_ROOT
     return os.path.join(DATA_ROOT, request.param)
 
 

@@ -16,7 +16,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.sinks.upsert import _fs
+from tidemill.session import path_exists
 
 
 @dataclass
@@ -47,8 +47,7 @@ def label_path(table_root: str, label: str) -> str:
 
 
 def is_loaded(spark: SparkSession, table_root: str, label: str) -> bool:
-    fs, path = _fs(spark, label_path(table_root, label) + "/_SUCCESS")
-    return fs.exists(path)
+    return path_exists(spark, label_path(table_root, label) + "/_SUCCESS")
 
 
 def parquet_loader(table_root: str) -> Callable[[DataFrame, str], None]:
@@ -69,7 +68,6 @@ def load_batch(df: DataFrame, batch_id: int, settings: WarehouseSettings,
 
 def read_loaded(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
     """Every loaded label of a parquet-landed warehouse table."""
-    fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
+    if not path_exists(spark, table_root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table_root).drop("label")

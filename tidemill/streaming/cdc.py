@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from tidemill.functions.time import ntz_to_epoch_seconds, seconds_after_epoch, window_start_seconds
-from tidemill.sinks.upsert import VersionedTable
+from tidemill.sinks.upsert import KeyedChanges
 from tidemill.sources import cdc
 
 POSITION_DDL = "file string, pos bigint, row int, after_snapshot boolean, msg_offset bigint"
@@ -190,12 +190,12 @@ def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
         cdc.read_envelope_stream(spark, source_dir, cdc.YIELD_RECORD_DDL, max_files_per_trigger),
         db, table)
     changes = normalized_changes(envelopes, cdc.YIELD_RECORD_DDL)
-    target = VersionedTable(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
+    target = KeyedChanges(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         deltas = _daily_deltas(batch, shift).persist()  # a second run would repeat the stateful step
         try:
-            target.apply(batch_id, deltas, lambda current: merge_daily_deltas(current, deltas))
+            target.merge(batch_id, deltas, lambda current: merge_daily_deltas(current, deltas))
         finally:
             deltas.unpersist()
 
@@ -208,7 +208,7 @@ def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
 
 def read_daily_yield(spark: SparkSession, target_root: str) -> DataFrame:
     """The ``yield_sum`` table as the job has written it so far."""
-    table = VersionedTable(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
+    table = KeyedChanges(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
     return table.read().drop("nonnull_count")
 
 
@@ -237,7 +237,7 @@ def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, ch
         "plant_ops", "yield_records")
     changes = normalized_changes(envelopes, cdc.YIELD_RECORD_DDL)
     keys = ["product_id", "step_start"]
-    target = VersionedTable(spark, target_root, STEP_DDL, keys)
+    target = KeyedChanges(spark, target_root, STEP_DDL, keys)
     start = seconds_after_epoch(window_start_seconds(ntz_to_epoch_seconds("production_date"), step_seconds))
 
     def add_up(parts: DataFrame) -> DataFrame:
@@ -251,7 +251,7 @@ def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, ch
             F.when(F.col("num").isNull(), 0).otherwise(F.col("weight")).alias("nonnull_count"),
             F.col("weight").alias("record_count"))).persist()
         try:
-            target.apply(batch_id, deltas, lambda current: add_up(current.unionByName(deltas))
+            target.merge(batch_id, deltas, lambda current: add_up(current.unionByName(deltas))
                          .filter("record_count > 0"))
         finally:
             deltas.unpersist()
@@ -264,7 +264,7 @@ def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, ch
 
 def read_day_to_date(spark: SparkSession, target_root: str, step_seconds: int = 5) -> DataFrame:
     """Totals per product from midnight to the end of each step that holds a record."""
-    steps = VersionedTable(spark, target_root, STEP_DDL, ["product_id", "step_start"]).read()
+    steps = KeyedChanges(spark, target_root, STEP_DDL, ["product_id", "step_start"]).read()
     so_far = Window.partitionBy("product_id", "window_start").orderBy("step_start")
     total = lambda name: F.sum(name).over(so_far)
     return steps.withColumn("window_start", F.date_trunc("day", "step_start").cast("timestamp_ntz")).select(
@@ -281,7 +281,7 @@ def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root
     """Mirror a captured table into an upsert table keyed by ``key`` (deletes remove rows).
 
     ``apply(changes, batch_id)`` receives one row per changed key with a ``_delete``
-    flag; the default writes it to a ``VersionedTable`` at ``target_root``.  Pass
+    flag; the default writes it to ``KeyedChanges`` at ``target_root``.  Pass
     ``sinks.upsert.merge_into`` (Delta/Iceberg ``MERGE``) or a ``sinks.jdbc.upsert_jdbc``
     wrapper for other targets.
     """
@@ -290,7 +290,7 @@ def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root
         cdc.read_envelope_stream(spark, source_dir, row_ddl, max_files_per_trigger), db, table)
     changes = normalized_changes(envelopes, row_ddl, key)
     schema = ", ".join(f"{n} {t}" for n, t in fields)
-    target = VersionedTable(spark, target_root, schema, [key])
+    target = KeyedChanges(spark, target_root, schema, [key])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The last signed row per key in this batch decides: +1 upserts, -1 deletes.
@@ -301,7 +301,7 @@ def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root
                         (F.col("_l.weight") < 0).alias("_delete"), F.col("key").alias("_k")))
         last = last.withColumn(key, F.coalesce(F.col(key), F.col("_k"))).drop("_k")
         if apply is None:
-            target.upsert(last, batch_id)
+            target.write(last, batch_id)
         else:
             apply(last, batch_id)
 

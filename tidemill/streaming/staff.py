@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import code_label
-from tidemill.sinks.upsert import VersionedTable
+from tidemill.sinks.upsert import KeyedChanges
 from tidemill.sources import cdc
 from tidemill.streaming.cdc import normalize_staged, stage_changes
 
@@ -78,19 +78,19 @@ def start_staff_jobs(spark: SparkSession, staff_dir: str, dept_dir: str, target_
         stage_changes(emp_env, cdc.EMPLOYEE_DDL, as_json=True, tag="emp").unionByName(
             stage_changes(dept_env, cdc.DEPARTMENT_DDL, as_json=True, tag="dept")),
         [("image", "string")])
-    emp_mirror = VersionedTable(spark, f"{target_root}/emp", EMP_SCHEMA, ["id"])
-    dept_mirror = VersionedTable(spark, f"{target_root}/dept", DEPT_SCHEMA, ["id"])
-    denorm = VersionedTable(spark, f"{target_root}/sys_emp_dept", DENORM_SCHEMA, ["id"])
-    heads = VersionedTable(spark, f"{target_root}/dept_headcount", HEADCOUNT_SCHEMA, ["dept_code"])
+    emp_mirror = KeyedChanges(spark, f"{target_root}/emp", EMP_SCHEMA, ["id"])
+    dept_mirror = KeyedChanges(spark, f"{target_root}/dept", DEPT_SCHEMA, ["id"])
+    denorm = KeyedChanges(spark, f"{target_root}/sys_emp_dept", DENORM_SCHEMA, ["id"])
+    heads = KeyedChanges(spark, f"{target_root}/dept_headcount", HEADCOUNT_SCHEMA, ["dept_code"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             emp_batch = batch.filter(F.col("tag") == "emp")
             dept_batch = batch.filter(F.col("tag") == "dept")
-            emp_mirror.upsert(_last_per_key(emp_batch, EMP_SCHEMA), batch_id)
-            dept_mirror.upsert(_last_per_key(dept_batch, DEPT_SCHEMA), batch_id)
-            emps, depts = emp_mirror.read(), dept_mirror.read()
+            emp_mirror.write(_last_per_key(emp_batch, EMP_SCHEMA), batch_id)
+            dept_mirror.write(_last_per_key(dept_batch, DEPT_SCHEMA), batch_id)
+            emps, depts = (mirror.read(before=batch_id + 1) for mirror in (emp_mirror, dept_mirror))
             codes = (_touched_codes(dept_batch, DEPT_SCHEMA)
                      .unionByName(_touched_codes(emp_batch, EMP_SCHEMA)).distinct())
             changed_ids = emp_batch.select(F.col("key").alias("id")).distinct()
@@ -99,14 +99,14 @@ def start_staff_jobs(spark: SparkSession, staff_dir: str, dept_dir: str, target_
                 .select("id")).distinct())
             rows = denormalized_rows(emps.join(affected, "id", "left_semi"), depts)
             gone = affected.join(emps, "id", "left_anti")
-            denorm.upsert(rows.withColumn("_delete", F.lit(False)).unionByName(
+            denorm.write(rows.withColumn("_delete", F.lit(False)).unionByName(
                 gone.select("id", *[F.lit(None).cast(t).alias(c) for c, t in
                                     (("emp_code", "int"), ("emp_name", "string"),
                                      ("dept", "string"))], F.lit(True).alias("_delete"))),
                 batch_id)
             counts = headcount_rows(emps.join(codes, "dept_code", "left_semi"), depts)
             emptied = codes.join(counts, "dept_code", "left_anti")
-            heads.upsert(counts.withColumn("_delete", F.lit(False)).unionByName(
+            heads.write(counts.withColumn("_delete", F.lit(False)).unionByName(
                 emptied.select("dept_code", F.lit(None).cast("bigint").alias("headcount"),
                                F.lit(None).cast("string").alias("dept_names"),
                                F.lit(True).alias("_delete"))), batch_id)
@@ -124,7 +124,7 @@ def read_target(spark: SparkSession, target_root: str, name: str) -> DataFrame:
     schema = {"emp": EMP_SCHEMA, "dept": DEPT_SCHEMA, "sys_emp_dept": DENORM_SCHEMA,
               "dept_headcount": HEADCOUNT_SCHEMA}[name]
     key = "dept_code" if name == "dept_headcount" else "id"
-    return VersionedTable(spark, f"{target_root}/{name}", schema, [key]).read()
+    return KeyedChanges(spark, f"{target_root}/{name}", schema, [key]).read()
 
 
 def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_root: str,
@@ -141,7 +141,7 @@ def start_enrich_with_departments(spark: SparkSession, staff_dir: str, target_ro
                            "hr_core", "emp")
     changes = emp_env.filter(F.col("after").isNotNull()).select(
         "msg_offset", F.col("after.id").alias("id"), F.col("after.dept_code").alias("dept_code"))
-    depts = VersionedTable(spark, f"{target_root}/dept", DEPT_SCHEMA, ["id"])
+    depts = KeyedChanges(spark, f"{target_root}/dept", DEPT_SCHEMA, ["id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         names = (depts.read().filter(F.col("dept_code").isNotNull()).groupBy("dept_code")
