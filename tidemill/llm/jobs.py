@@ -6,18 +6,23 @@ a DataFrame.  Tokenizer files come from ``$TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.binary_search import nearest_codes, sign_code
 from tidemill.llm.byte_bpe import encode
+from tidemill.llm.checkpoints import saved
 from tidemill.llm.files import tokenizer_file
 from tidemill.llm.language_id import language, learn_languages
 from tidemill.llm.near_duplicates import near_duplicates
 from tidemill.llm.packing import cut_pieces, pack
 from tidemill.llm.quality import learn_quality, quality
+from tidemill.llm.secret_scan import find_secrets
 from tidemill.llm.sharding import mixed_shards
 from tidemill.llm.token_counts import count_tokens
+from tidemill.llm.vector_codes import compress, learn_codebooks
 from tidemill.llm.vector_search import nearest
 
 SHARDS = 40
@@ -94,3 +99,29 @@ def document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; returns digests of the ids and of the decoded bytes."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), digests=True).select("doc_id", "encoded.*")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error and the error of all vectors of its label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = learn_codebooks(vectors)
+    entries = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    codes = saved(compress(vectors, books, keep=("label",)))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document: counts, and spans as kind:start:end."""
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
