@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.session import DEFAULT_CONF, run_folder, table_path
-from tidemill.streaming import cdc, staff
+from tidemill.streaming import cdc, headcount, sensor_windows, staff
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -38,6 +38,23 @@ def staff_with_departments(spark: SparkSession, folder: str) -> DataFrame:
     return staff.read_target(spark, f"{place}/tables", "sys_emp_dept")
 
 
+def sensor_windows_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's sessions and count windows, kept together by one stream of its lines."""
+    place = run_folder(spark, "sensor-windows")
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    sensor_windows.start_sensor_windows(spark, _log(folder, "sensor_lines"), f"{place}/windows",
+                                        f"{place}/checkpoint").awaitTermination()
+    return sensor_windows.read_sensor_windows(spark, f"{place}/windows")
+
+
+def headcount_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of the headcount per department code, as an upsert changelog."""
+    place = run_folder(spark, "headcount")
+    headcount.start_headcount_changes(spark, _log(folder, "staff_log"), _log(folder, "dept_log"), f"{place}/table",
+                                      f"{place}/checkpoint").awaitTermination()
+    return headcount.read_headcount_changes(spark, f"{place}/table")
+
+
 DAY_TO_DATE_SQL = """
 WITH e AS (SELECT DISTINCT ON (msg_offset) * FROM yield_log WHERE struct_extract(source, 'db') = 'plant_ops'
              AND struct_extract(source, 'table') = 'yield_records' AND (after IS NOT NULL OR before IS NOT NULL)),
@@ -53,3 +70,48 @@ s AS (SELECT product_id, CAST(date_trunc('day', t) AS TIMESTAMP) AS window_start
 SELECT product_id, window_start, window_end, CAST(sum(num) OVER w AS BIGINT) AS sum_num,
        CAST(sum(n) OVER w AS BIGINT) AS record_count
 FROM s WINDOW w AS (PARTITION BY product_id, window_start ORDER BY window_end)"""
+
+
+SENSOR_WINDOWS_SQL = """
+WITH f AS (SELECT seq, string_split(line, ',') AS f FROM sensor_lines),
+r AS (SELECT seq, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INTEGER) AS vc FROM f
+      WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')),
+v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS k,
+             CAST(ts AS HUGEINT) - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS gap
+      FROM r WHERE ts IS NOT NULL AND vc IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN gap <= 5 THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY ts, seq) AS number FROM v),
+w AS (SELECT id, 'session' AS kind, number, seq, ts, vc FROM s
+      UNION ALL SELECT id, 'count', (k - 1) // 5, seq, ts, vc FROM v
+      UNION ALL SELECT a.id, 'sliding_count', a.k, b.seq, b.ts, b.vc
+                FROM v a JOIN v b ON a.id = b.id AND b.k BETWEEN a.k - 4 AND a.k WHERE a.k % 2 = 0)
+SELECT id, kind, max(seq) AS last_seq, min(ts) AS first_ts, max(ts) AS last_ts, CAST(sum(vc) AS BIGINT) AS sum_vc,
+       count(*) AS n
+FROM w GROUP BY id, kind, number HAVING kind <> 'count' OR count(*) = 5"""
+
+
+HEADCOUNT_CHANGES_SQL = """
+WITH c AS (
+  SELECT 'emp' AS log, coalesce(after.id, before.id) AS id, struct_extract(source, 'ts_ms') AS t, source, op, msg_offset,
+         after IS NOT NULL AS live, after.dept_code AS code, NULL AS name
+  FROM staff_log WHERE struct_extract(source, 'db') = 'hr_core' AND struct_extract(source, 'table') = 'emp'
+    AND (after IS NOT NULL OR before IS NOT NULL)
+  UNION ALL
+  SELECT 'dept', coalesce(after.id, before.id), struct_extract(source, 'ts_ms'), source, op, msg_offset,
+         after IS NOT NULL, after.dept_code, after.dept_name
+  FROM dept_log WHERE struct_extract(source, 'db') = 'hr_core' AND struct_extract(source, 'table') = 'dept'
+    AND (after IS NOT NULL OR before IS NOT NULL)),
+k AS (SELECT *, row_number() OVER (PARTITION BY log, id ORDER BY struct_extract(source, 'file'), struct_extract(source, 'pos'),
+                                   struct_extract(source, 'row'), op <> 'r', msg_offset) AS k FROM c WHERE t IS NOT NULL),
+v AS (SELECT log, id, t, live, code, name, k FROM k QUALIFY k = max(k) OVER (PARTITION BY log, id ORDER BY t)
+        AND k = max(k) OVER (PARTITION BY log, id, t)),
+p AS (SELECT *, coalesce(lead(t) OVER (PARTITION BY log, id ORDER BY t), 9000000000000000) AS e FROM v),
+q AS (SELECT * FROM p WHERE live AND code IS NOT NULL),
+times AS (SELECT DISTINCT code, unnest([t, e]) AS t FROM q),
+heads AS (SELECT x.code, x.t, count(q.id IS NULL OR TRUE) FILTER (WHERE q.log = 'emp') AS n,
+                 string_agg(DISTINCT q.name, ',' ORDER BY q.name) FILTER (WHERE q.log = 'dept') AS names
+          FROM times x LEFT JOIN q ON q.code = x.code AND q.t <= x.t AND x.t < q.e GROUP BY ALL),
+d AS (SELECT *, lag(n, 1, 0) OVER w AS n0, lag(names) OVER w AS names0 FROM heads WINDOW w AS (PARTITION BY code ORDER BY t))
+SELECT code AS dept_code, t AS ts_ms, CASE WHEN n0 = 0 THEN '+I' WHEN n = 0 THEN '-D' ELSE '+U' END AS kind,
+       CASE WHEN n > 0 THEN n END AS headcount, CASE WHEN n > 0 THEN names END AS dept_names
+FROM d WHERE t < 9000000000000000 AND (n0 > 0 OR n > 0)
+  AND (n0 <> n OR (n > 0 AND names IS DISTINCT FROM names0))"""

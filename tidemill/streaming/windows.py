@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.time import is_representable
 from tidemill.sources.lines import parse_production, parse_readings, parse_sensor_names
 
 LINES_SCHEMA = "seq bigint, line string"
@@ -32,8 +33,11 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def with_event_time(readings: DataFrame, delay_seconds: int, ts: str = "ts") -> DataFrame:
-    """Add ``event_time`` from epoch seconds and a watermark trailing it by ``delay_seconds``."""
-    return (readings.withColumn("event_time", F.timestamp_seconds(F.col(ts)))
+    """Add ``event_time`` from epoch seconds and a watermark trailing it by ``delay_seconds``.
+
+    A time that no timestamp can hold gives NULL: such readings pass, but belong to no window.
+    """
+    return (readings.withColumn("event_time", F.when(is_representable(ts), F.timestamp_seconds(F.col(ts))))
             .withWatermark("event_time", f"{delay_seconds} seconds"))
 
 
