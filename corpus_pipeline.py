@@ -40,9 +40,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most runs of five words."""
-    kept = near_duplicates(docs, length=5).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    """Keep the document with the smallest id of each group that shares most runs of five words.
+
+    Documents without an id stay.
+    """
+    copies = near_duplicates(docs, length=5).where("NOT kept").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

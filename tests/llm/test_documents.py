@@ -1,9 +1,11 @@
 """Near duplicates against brute force; languages and quality on texts held out; the pipeline."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tidemill.llm import near_duplicates as module
 from tidemill.llm.components import components
 from tidemill.llm.jobs import document_languages, document_quality
 from tidemill.llm.language_id import language, learn_languages
@@ -47,17 +49,32 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_in_a_crowd_of_almost_similar_documents(spark):
-    """Made-up texts: all share a template, which makes them 0.76 alike, and planted pairs are 0.81 alike."""
+@pytest.mark.parametrize("template, common", [(200, 31), (134, 100), (98, 100), (260, 31)])
+def test_near_duplicates_in_a_crowd_of_almost_similar_documents(spark, template, common):
+    """Made-up texts that share a template, which makes most of them 0.76, 0.4, 0.33 or 0.81 alike."""
     texts = {}
-    for k in range(2400):
-        own = [f"own{k}_{i}" for i in range(31)]
+    for k in range(1200):
+        own = [f"own{k}_{i}" for i in range(common)]
         if k % 40 == 1:
-            own[:8] = [f"own{k - 1}_{i}" for i in range(8)]
-        texts[k] = " ".join([*own, *(f"template{i}" for i in range(200))])
+            same = common * 8 // 31 if template == 200 else common * 9 // 10
+            own[:same] = [f"own{k - 1}_{i}" for i in range(same)]
+        texts[k] = " ".join([*own, *(f"template{i}" for i in range(template))])
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
     found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
-    assert found == {k: k - 1 if k % 40 == 1 else k for k in texts}
+    alike = template == 260
+    assert found == {k: 0 if alike else k - 1 if k % 40 == 1 else k for k in texts}
+
+
+def test_mostly_common_documents_of_a_crowd(spark, monkeypatch):
+    """Made-up texts from few words, so that a crowd has hardly any rare shingle."""
+    monkeypatch.setattr(module, "FEW", 3)
+    monkeypatch.setattr(module, "AT_ONCE", 16)
+    draw = np.random.default_rng(12)
+    pieces = [" ".join(draw.integers(0, 900, 20).astype(str)) for _ in range(14)]
+    texts = {k: " . ".join(pieces[i] for i in sorted(draw.choice(14, 11, replace=False))) for k in range(150)}
+    expected, _ = grouped(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == expected
 
 
 def test_pipeline_compares_documents_by_runs_of_five_words(spark):
@@ -71,6 +88,16 @@ def test_pipeline_compares_documents_by_runs_of_five_words(spark):
     assert {r.doc_id for r in near_duplicates(docs, length=2).where("kept").collect()} == {0, 3, 5, 6}
 
 
+def test_documents_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None, "a b c d"), (None, "x y z"), (None, "x y z"), (4, "a b c d"), (4, "a b c d"), (7, "a b c d"), (None, None)]
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, copy int")
+    got = sorted(map(tuple, near_duplicates(docs).collect()), key=str)
+    assert got == sorted([(None, 3, 4, False), (None, 2, None, True), (None, 2, None, True), (4, 3, 4, True), (4, 3, 4, True),
+                          (7, 3, 4, False), (None, 0, None, True)], key=str)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and kept.where("doc_id IS NOT NULL").count() == 2 and kept.where("doc_id = 7").isEmpty()
+
+
 def test_components_follow_long_paths(spark):
     path = spark.range(200).select((F.col("id") * 7 % 201).alias("a"), ((F.col("id") + 1) * 7 % 201).alias("b"))
     both = path.unionByName(spark.createDataFrame([(500, 501), (501, 500), (600, 600)], "a long, b long"))

@@ -11,7 +11,7 @@ so that the most similar documents stand side by side.  Neighbours become candid
 pairs: a key shared by many documents gives as many pairs as it has documents, and
 over all tables a document meets those most like it.  Candidates are confirmed on
 their full sets, and links are followed to connected components.  Where documents
-crowd just below the least similarity, all of a crowd are compared with each other.
+crowd just below the least similarity, further candidates share a shingle that is rare there.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from tidemill.llm.lookup import slices, strings
 SIDE = 9          # half keys on each side; two MinHash values make one
 PERCENT = 80      # least similarity of linked documents
 BYTES_AT_ONCE = 400_000
+FEW = 64          # documents that may share a shingle and be paired by it
 AT_ONCE = 1_024   # documents in each part of a crowd
 COLUMNS = 4_096   # shingles counted at once when two parts are compared
 
@@ -182,31 +183,24 @@ def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: in
         partial(_confirm, length=length), "a long, b long, linked boolean")
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """In place of ``text`` the hashes of its set of shingles (``hashes``)."""
+def _hashed(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns ``names`` and, in place of ``text``, the hashes of its set of shingles (``hashes``)."""
     for batch in batches:
         for part in slices(batch, ["text"], BYTES_AT_ONCE):
             sets = list(shingle_hashes(strings(part["text"]), length))
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             hashes = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-            names = ["id", "component", "crowd", "parts"]
             yield pa.RecordBatch.from_arrays([*(part[name] for name in names), hashes], [*names, "hashes"])
 
 
 def _links(rows: pa.Table) -> pa.Table:
-    """Similar pairs ``a``, ``b`` of documents of two parts of a crowd, one for each two components."""
-    rows = rows.combine_chunks()
-    ids, component, part = (rows[name].to_numpy() for name in ("id", "component", "part"))
+    """Similar pairs ``a``, ``b`` of a document on the ``short`` side and one on the other, one for each two components."""
+    rows = rows.combine_chunks().sort_by([("short", "descending")])
+    ids, component = (rows[name].to_numpy() for name in ("id", "component"))
     sizes = pc.list_value_length(rows["hashes"]).to_numpy().astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    owner = np.repeat(place, sizes)
-    ids, component, part, sizes = (x[order] for x in (ids, component, part, sizes))
-    # one part is compared with itself, two with each other
-    middle = np.searchsorted(part, part[-1])
-    left = slice(0, middle or len(ids))
-    right = slice(middle, len(ids))
+    middle = pc.sum(rows["short"]).as_py() or 0
+    left, right = slice(0, middle), slice(middle, len(ids))
+    owner = np.repeat(np.arange(len(ids)), sizes)
 
     _, column, times = np.unique(pc.list_flatten(rows["hashes"]).to_numpy(), return_inverse=True, return_counts=True)
     shared = times > 1  # a hash of one document only adds to no pair
@@ -214,7 +208,7 @@ def _links(rows: pa.Table) -> pa.Table:
     owner, column = owner[shared[column]], number[column[shared[column]]]
     by_column = np.argsort(column, kind="stable")
     owner, column = owner[by_column], column[by_column]
-    common = np.zeros((left.stop, len(ids) - middle), np.float32)
+    common = np.zeros((middle, len(ids) - middle), np.float32)
     for start in range(0, int(shared.sum()), COLUMNS):
         at = slice(*np.searchsorted(column, [start, start + COLUMNS]))
         has = np.zeros((len(ids), COLUMNS), np.float32)
@@ -229,28 +223,72 @@ def _links(rows: pa.Table) -> pa.Table:
     return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
 
 
-def _missed(tested: DataFrame, linked: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _rarest(members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The rarest shingles of each member of a crowd, by how many ``times`` they occur in the crowd.
+
+    Two similar documents share a shingle among these few: one that is among the ``first``
+    of the smaller set.  Shingles of one document only are left out, but keep their places.
+    """
+    sets = members.join(texts, "id").select("id", "component", "crowd", "text").mapInArrow(
+        partial(_hashed, length=length, names=["id", "component", "crowd"]),
+        "id long, component long, crowd long, hashes array<long>")
+    times = F.count("*").over(Window.partitionBy("crowd", "hash"))
+    shared = sets.select("id", "component", "crowd", F.size("hashes").alias("size"), F.explode("hashes").alias("hash")).select(
+        "*", times.alias("times")).where("times > 1")
+    own = Window.partitionBy("id")
+    place = F.row_number().over(own.orderBy("times", "hash")) + F.col("size") - F.count("*").over(own)
+    # a partner shares at least PERCENT percent of a set, and more than that if it is no smaller
+    needed = F.expr(f"({PERCENT} * size + 99) div 100")
+    by_smaller = F.expr(f"({2 * PERCENT} * size + {99 + PERCENT}) div {100 + PERCENT}")
+    return shared.withColumn("place", place).where(F.col("place") <= F.col("size") - needed + 1).withColumn(
+        "first", F.col("place") <= F.col("size") - by_smaller + 1).drop("place")
+
+
+def _compared_by_parts(common: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Links between documents of a crowd that hold little but what most of it holds (``short``) and all others."""
+    of_crowd = common.groupBy("crowd").agg(
+        F.count_if("short").alias("shorts"), F.count("*").alias("all"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("shorts > 0 AND low != high")
+    parts = of_crowd.select("crowd", *[F.ceil(F.col(n) / AT_ONCE).cast("int").alias(n) for n in ("shorts", "all")])
+    names = ["id", "component", "crowd", "short", "shorts", "all"]
+    sets = common.join(parts, "crowd").join(texts, "id").select(*names, "text").mapInArrow(
+        partial(_hashed, length=length, names=names),
+        "id long, component long, crowd long, short boolean, shorts int, all int, hashes array<long>")
+
+    def dealt(rows: DataFrame, own: str, other: str, short: bool) -> DataFrame:
+        """Deal documents into the parts of one side, and send each part to all of the other side."""
+        return rows.select("crowd", "id", "component", "hashes", F.lit(short).alias("short"),
+                           F.pmod(F.hash("id"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+
+    both = dealt(sets.where("short"), "shorts", "all", True).unionByName(dealt(sets, "all", "shorts", False))
+    return both.groupBy("crowd", "shorts", "all").applyInArrow(_links, "a long, b long")
+
+
+def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Links ``a``, ``b`` between components that lie in one crowd.
 
     Where many documents are almost alike, for instance by a long template, two that
     are similar enough need not have been neighbours under any key.  Those between
     them were, and were alike enough to be tested: tested pairs, linked or not, join
-    such documents to a crowd.  Within a crowd of several components all documents are
-    compared by their full sets, a part of the crowd with another at a time.
+    such documents to a crowd.  Within it, similar documents share one of their rarest
+    shingles, and those of at most ``FEW`` documents give the candidates.
     """
     crowds = components(tested).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
     members = saved(crowds.join(linked, F.col("id") == F.col("node"), "left").select(
         "id", "crowd", F.coalesce("component", "id").alias("component")))
-    mixed = members.groupBy("crowd").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-        # of two documents the only pair was tested
-        "low != high AND n > 2").select("crowd", F.ceil(F.col("n") / AT_ONCE).cast("int").alias("parts"))
-    sets = members.join(mixed, "crowd").join(texts, "id").select("id", "component", "crowd", "parts", "text").mapInArrow(
-        partial(_hashed, length=length), "id long, component long, crowd long, parts int, hashes array<long>")
-    part = F.pmod(F.hash("id"), F.col("parts"))
-    dealt = sets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return dealt.select("crowd", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
-                        "part", "id", "component", "hashes").groupBy("crowd", "x", "y").applyInArrow(_links, "a long, b long")
+    mixed = members.groupBy("crowd").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # of two documents the only pair was tested
+    rarest = saved(_rarest(members.join(mixed.where("low != high AND n > 2").select("crowd"), "crowd"), texts, length))
+
+    few = rarest.where(F.col("times") <= FEW)
+    side = {c: rows.select("crowd", "hash", *[F.col(name).alias(f"{name}_{c}") for name in ("id", "size", "component")])
+            for c, rows in (("a", few.where("first")), ("b", few))}
+    pairs = side["a"].join(side["b"], ["crowd", "hash"]).where(
+        f"component_a != component_b AND size_a <= size_b AND {PERCENT} * size_b <= 100 * size_a").select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    common = rarest.where(F.col("times") > FEW).groupBy("id", "component", "crowd").agg(F.max("first").alias("short"))
+    return _compared(pairs, classes, texts, length).where("linked").select("a", "b").unionByName(
+        _compared_by_parts(common, texts, length))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -260,12 +298,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     One row per document: its id, ``n_shingles`` (size of its set), ``component_id``
     (the smallest id it is linked with, directly or through others) and ``kept``
     (whether that is its own).  Null and empty texts and texts of white space have
-    an empty set and are linked with nothing.  Ids are whole numbers, unique and not
-    null; other columns are not read.
+    an empty set and are linked with nothing.  Ids are whole numbers.  Rows that repeat an
+    id are kept or not together; one without an id is kept unless it equals one that has
+    an id.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = saved(texts.mapInArrow(partial(_signatures, length=length), "id long, size long, digest binary, lows array<int>"))
-    classes = saved(signed.where("size > 0").groupBy("digest").agg(
+    classes = saved(signed.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("lows").alias("lows")))
     tables = classes.select("id", "lows").mapInArrow(_table_rows, "key long, near long, id long")
     order = ["key", "near", "id"]
@@ -279,7 +318,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tested = saved(_compared(pairs, classes, texts, length))
     edges = tested.where("linked")
     linked = components(edges)
-    more = saved(_missed(tested, linked, texts, length))
+    more = saved(_missed(tested, linked, classes, texts, length))
     if not more.isEmpty():
         linked = components(edges.select("a", "b").unionByName(more))
     of_class = classes.select("digest", F.col("id").alias("class")).join(
@@ -287,4 +326,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component = F.coalesce("component", "id")
     return signed.join(of_class, "digest", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id"),
-        (component == F.col("id")).alias("kept"))
+        F.coalesce(component == F.col("id"), component.isNull()).alias("kept"))
