@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemill.llm.binary_search import nearest_codes, sign_code
-from tidemill.llm.preferences import format_preferences
+from tidemill.llm.preferences import format_preferences, rendered_turns
 from tidemill.llm.sharding import mixed_shards
 from tidemill.llm.vector_search import nearest
 
@@ -68,7 +68,7 @@ def test_preference_pairs_share_one_prompt(spark):
     rows = [(pair, side, *turn, "x") for (pair, side), turns in talks.items() for turn in turns]
     df = spark.createDataFrame(rows, "pair_id long, side string, turn int, role string, text string, part string")
     out = {}
-    for r in format_preferences(df).orderBy("pair_id", "part", "turn").collect():
+    for r in rendered_turns(df).orderBy("pair_id", "part", "turn").collect():
         trained = None if r.trained_from is None else r.text[r.trained_from:]
         out.setdefault((r.pair_id, r.part), []).append((r.text, trained))
     hi, hello = "<|im_start|>user\nHi<|im_end|>\n", "<|im_start|>assistant\nHello<|im_end|>\n"
@@ -79,4 +79,32 @@ def test_preference_pairs_share_one_prompt(spark):
         (1, "rejected"): [("<|im_start|>assistant\n<|im_end|>\n", "<|im_end|>\n")],
         (2, "prompt"): prompt, (3, "prompt"): prompt,
         (3, "chosen"): [("<|im_start|>user\nMore<|im_end|>\n", None)]}
+    rows = {r.pair_id: r for r in format_preferences(df).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    for (pair, part), turns in out.items():
+        assert rows[pair][part] == "".join(text for text, _ in turns)
+        if part != "prompt":
+            spans = rows[pair][f"{part}_trained"]
+            assert [rows[pair][part][s.start:s.end] for s in spans] == [trained for _, trained in turns if trained]
+    assert rows[3].rejected == "" and rows[3].rejected_trained == []
     assert format_preferences(df.limit(0)).count() == 0
+
+
+def test_preference_pairs_equal_a_plain_rendering(spark):
+    """Made-up chat turns, drawn from so few that many pairs share some of them."""
+    draw = np.random.default_rng(6)
+    talks = {(pair, side): [(int(draw.integers(2)), int(draw.integers(3))) for _ in range(draw.integers(0, 6))]
+             for pair in range(80) for side in ("chosen", "rejected")}
+    rows = [(pair, side, turn, ("user", "assistant")[who], "x" * what)
+            for (pair, side), turns in talks.items() for turn, (who, what) in enumerate(turns)]
+    df = spark.createDataFrame(rows, "pair_id long, side string, turn int, role string, text string").repartition(4)
+    write = lambda turns: "".join(f"<|im_start|>{('user', 'assistant')[who]}\n{'x' * what}<|im_end|>\n" for who, what in turns)
+    got = {r.pair_id: r for r in format_preferences(df).collect()}
+    for pair in range(80):
+        a, b = talks[pair, "chosen"], talks[pair, "rejected"]
+        shared = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        if a or b:
+            assert (got[pair].prompt, got[pair].chosen, got[pair].rejected) == (write(a[:shared]), write(a[shared:]), write(b[shared:]))
+            assert len(got[pair].chosen_trained) == sum(who for who, _ in a[shared:])
+        else:
+            assert pair not in got

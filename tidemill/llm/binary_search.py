@@ -28,11 +28,12 @@ BITS = 64
 def sign_code(vector: Column | str) -> Column:
     """64-bit code of a vector: bit i tells whether component i is above 0.
 
-    Vectors with more than 64 components are coded by the first 64; null gives null,
-    and missing or null components count as 0.
+    Null gives null, and missing or null components count as 0.  A vector with more than
+    64 components is an error: project it to 64 first.
     """
     vector = F.col(vector) if isinstance(vector, str) else vector
-    signs = F.transform(F.slice(vector, 1, BITS), lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
+    whole = F.when(F.size(vector) > BITS, F.raise_error(F.lit(f"a code has {BITS} bits, one for each component"))).otherwise(vector)
+    signs = F.transform(whole, lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
     code = F.aggregate(F.reverse(signs), F.expr("0L"), lambda code, sign: F.shiftleft(code, 1).bitwiseOR(sign))
     return F.when(vector.isNotNull(), code)
 

@@ -4,13 +4,13 @@ The chosen and the rejected conversation of a pair mostly begin alike.  The turn
 before their first difference are rendered once, as the prompt; what follows on
 each side is that side's completion, in which only assistant turns are trained on.
 
-Everything is a plain aggregation and one join, and the result keeps a row per
-turn, so a pair of very long conversations is never gathered in one place.
+``format_preferences`` gives one training example per pair.  ``rendered_turns`` gives
+the same as a row per turn, for pairs too long to be held in one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIDES = ("chosen", "rejected")
@@ -18,7 +18,7 @@ SIDES = ("chosen", "rejected")
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
-def format_preferences(turns: DataFrame, pair_col: str = "pair_id") -> DataFrame:
+def rendered_turns(turns: DataFrame, pair_col: str = "pair_id") -> DataFrame:
     """Render pairs given as turns: the pair's id, ``side``, ``turn``, ``role``, ``text``.
 
     Returns one row per rendered turn: the pair's id, ``part`` ('prompt', 'chosen' or
@@ -51,3 +51,32 @@ def format_preferences(turns: DataFrame, pair_col: str = "pair_id") -> DataFrame
                     F.concat(head, "text", F.lit(CLOSE)).alias("text"), F.length(head).alias("head"))
             .withColumn("trained_from", F.when((F.col("part") != "prompt") & (F.col("role") == "assistant"), F.col("head")))
             .drop("head"))
+
+
+def format_preferences(turns: DataFrame, pair_col: str = "pair_id") -> DataFrame:
+    """One row per pair: its id, ``prompt``, ``chosen`` and ``rejected``, and what is trained on.
+
+    ``chosen_trained`` and ``rejected_trained`` list the spans of a completion that the loss
+    counts, as ``start`` and ``end`` in characters, the end excluded: the assistant's turns
+    without their openings.  A side that adds nothing to the prompt is an empty text without
+    spans.  See ``rendered_turns`` for the input and for what becomes of odd rows.
+    """
+    turn = F.struct("turn", "role", "text", "trained_from")
+    parts = ("prompt", *SIDES)
+    pairs = rendered_turns(turns, pair_col).groupBy(pair_col).agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("part") == part, turn))).alias(f"{part}_turns") for part in parts])
+
+    def trained(part: str) -> Column:
+        span = "struct<start:int,end:int>"
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+
+        def add(done: Column, turn: Column) -> Column:
+            end = done["at"] + F.length(turn["text"])
+            new = F.array(F.struct((done["at"] + turn["trained_from"]).alias("start"), end.alias("end")).cast(span))
+            return F.struct(end.alias("at"), F.when(turn["trained_from"].isNull(), done["spans"]).otherwise(
+                F.concat(done["spans"], new)).alias("spans"))
+
+        return F.aggregate(f"{part}_turns", start, add, lambda done: done["spans"]).alias(f"{part}_trained")
+
+    texts = [F.array_join(F.transform(f"{part}_turns", lambda t: t["text"]), "").alias(part) for part in parts]
+    return pairs.select(pair_col, *texts, *map(trained, SIDES))

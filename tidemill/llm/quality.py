@@ -1,6 +1,6 @@
 """Text quality classification with supervised subword embeddings.
 
-Words and runs of characters within words are hashed to learned vectors.  A text is
+Words, pairs of words and runs of characters within words are hashed to learned vectors.  A text is
 the average of its vectors, and a softmax layer over that average tells its class;
 both are trained together by stochastic gradient descent.  Scoring needs only what
 each vector adds to the outcome, one number per hash.
@@ -51,9 +51,9 @@ def features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = total[np.minimum(end, last)] - total[np.minimum(start - 1, last)]
     edges = np.searchsorted(start, np.append(starts, len(points)))
     yield _bucket(words * STEP), np.diff(edges)
-    # a word said again at once, whichever it is
-    again = np.append(False, words[1:] == words[:-1])
-    yield np.where(again, 1, 0), np.diff(edges)
+    together = np.ones(max(len(words) - 1, 0), bool)
+    together[edges[1:-1][(edges[1:-1] > 0) & (edges[1:-1] < len(words))] - 1] = False  # not across two texts
+    yield _bucket((words[:-1] * np.uint64(3) + words[1:]) * STEP)[together], np.maximum(np.diff(edges) - 1, 0)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
