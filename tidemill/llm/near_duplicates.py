@@ -281,19 +281,21 @@ def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: Dat
     rarest = saved(_rarest(members.join(mixed.select("crowd"), "crowd"), texts, length))
 
     few = rarest.where(F.col("times") <= FEW)
+    # sending all documents of a crowd to all of its parts can take less than sending two texts for each pair
+    met = few.groupBy("crowd", "hash").agg((F.count_if("first") * (F.count("*") - 1)).alias("pairs"))
+    dense = saved(met.groupBy("crowd").agg(F.sum("pairs").alias("pairs")).join(mixed, "crowd").where(
+        F.col("pairs") > 2 * F.col("n") * F.ceil(F.col("n") / AT_ONCE)).select("crowd"))
+    few = few.join(dense, "crowd", "left_anti")
     side = {c: rows.select("crowd", "hash", *[F.col(name).alias(f"{name}_{c}") for name in ("id", "size", "component")])
             for c, rows in (("a", few.where("first")), ("b", few))}
-    pairs = saved(side["a"].join(side["b"], ["crowd", "hash"]).where(
+    pairs = side["a"].join(side["b"], ["crowd", "hash"]).where(
         f"component_a != component_b AND size_a <= size_b AND {PERCENT} * size_b <= 100 * size_a").select(
-        "crowd", F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
-    # sending all documents of a crowd to all of its parts can take less than sending two texts for each pair
-    dense = pairs.groupBy("crowd").count().join(mixed, "crowd").where(
-        F.col("count") > F.col("n") * F.ceil(F.col("n") / AT_ONCE)).select("crowd")
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     common = rarest.where(F.col("times") > FEW).groupBy("id", "component", "crowd").agg(F.max("first").alias("short"))
     by_parts = common.join(dense, "crowd", "left_anti").unionByName(
         members.join(dense, "crowd").select("id", "component", "crowd", F.lit(True).alias("short")))
-    return _compared(pairs.join(dense, "crowd", "left_anti").select("a", "b"), classes, texts, length).where("linked").select(
-        "a", "b").unionByName(_compared_by_parts(by_parts, texts, length))
+    return _compared(pairs, classes, texts, length).where("linked").select("a", "b").unionByName(
+        _compared_by_parts(by_parts, texts, length))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
