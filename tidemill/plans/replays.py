@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.plans.production import VALID_PRODUCTION_SQL
 from tidemill.session import DEFAULT_CONF, run_folder, table_path
-from tidemill.streaming import cdc, headcount, sensor_windows, staff
+from tidemill.streaming import cdc, corrections, headcount, sensor_windows, staff
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -55,6 +56,14 @@ def headcount_changes(spark: SparkSession, folder: str) -> DataFrame:
     return headcount.read_headcount_changes(spark, f"{place}/table")
 
 
+def hourly_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly production per name: totals as the hours close, corrections, and what came too late."""
+    place = run_folder(spark, "hourly-production")
+    corrections.start_corrected_totals(spark, _log(folder, "production_lines"), f"{place}/totals",
+                                       f"{place}/checkpoint").awaitTermination()
+    return corrections.read_corrected_totals(spark, f"{place}/totals")
+
+
 DAY_TO_DATE_SQL = """
 WITH e AS (SELECT DISTINCT ON (msg_offset) * FROM yield_log WHERE struct_extract(source, 'db') = 'plant_ops'
              AND struct_extract(source, 'table') = 'yield_records' AND (after IS NOT NULL OR before IS NOT NULL)),
@@ -115,3 +124,17 @@ SELECT code AS dept_code, t AS ts_ms, CASE WHEN n0 = 0 THEN '+I' WHEN n = 0 THEN
        CASE WHEN n > 0 THEN n END AS headcount, CASE WHEN n > 0 THEN names END AS dept_names
 FROM d WHERE t < 9000000000000000 AND (n0 > 0 OR n > 0)
   AND (n0 <> n OR (n > 0 AND names IS DISTINCT FROM names0))"""
+
+
+HOURLY_CORRECTIONS_SQL = f"""
+WITH r AS (SELECT *, date_trunc('hour', date) AS ws, max(date) OVER (
+             ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS wm
+           FROM ({VALID_PRODUCTION_SQL})),
+s AS (SELECT *, CASE WHEN wm IS NULL OR ws + INTERVAL 1 HOUR > wm THEN 'total'
+                     WHEN ws + INTERVAL 70 MINUTE > wm THEN 'correction' ELSE 'rejected' END AS kind FROM r),
+c AS (SELECT seq, kind, name, ws, sum(quantity) OVER w AS quantity, count(*) OVER w AS records
+      FROM s WHERE kind <> 'rejected' WINDOW w AS (PARTITION BY name, ws ORDER BY seq))
+SELECT max(seq) AS seq, kind, name, CAST(ws AS TIMESTAMP) AS window_start, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(*) AS records FROM s WHERE kind = 'total' GROUP BY kind, name, ws
+UNION ALL SELECT seq, kind, name, CAST(ws AS TIMESTAMP), CAST(quantity AS BIGINT), records FROM c WHERE kind = 'correction'
+UNION ALL SELECT seq, kind, name, CAST(ws AS TIMESTAMP), quantity, 1 FROM s WHERE kind = 'rejected'"""
