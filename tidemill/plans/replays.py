@@ -7,11 +7,14 @@ a target current instead, start the same streams with folders of your own and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill.plans.outputs import SQL_DIR
 from tidemill.plans.production import VALID_PRODUCTION_SQL
 from tidemill.session import DEFAULT_CONF, run_folder, table_path
-from tidemill.streaming import cdc, corrections, headcount, sensor_windows, staff
+from tidemill.streaming import cdc, corrections, headcount, ranking, sensor_windows, sql as topic_sql, staff
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -64,6 +67,27 @@ def hourly_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.read_corrected_totals(spark, f"{place}/totals")
 
 
+def topic_report(spark: SparkSession, folder: str, sql: str | None = None, aggregates: bool = True) -> DataFrame:
+    """The result of SQL text over the topics, read as streams; by default ``sql/user_ages.sql``."""
+    if sql is None:
+        with open(os.path.join(SQL_DIR, "user_ages.sql"), encoding="utf-8") as text:
+            sql = text.read()
+    place = run_folder(spark, "topic-sql")
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    topic_sql.register_topic_views(topic_sql.message_stream(spark, _log(folder, "topic_messages")))
+    topic_sql.start_sql(spark, sql, f"{place}/result", f"{place}/checkpoint", aggregates).awaitTermination()
+    return topic_sql.read_sql_result(spark, sql, f"{place}/result", aggregates)
+
+
+def daily_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Each day's ``k`` most produced products after the snapshot and the whole change log."""
+    place = run_folder(spark, "daily-top")
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    log = _log(folder, "yield_log")
+    ranking.start_daily_top(spark, log, log, f"{place}/tables", f"{place}/checkpoint", k).awaitTermination()
+    return ranking.read_daily_top(spark, f"{place}/tables")
+
+
 DAY_TO_DATE_SQL = """
 WITH e AS (SELECT DISTINCT ON (msg_offset) * FROM yield_log WHERE struct_extract(source, 'db') = 'plant_ops'
              AND struct_extract(source, 'table') = 'yield_records' AND (after IS NOT NULL OR before IS NOT NULL)),
@@ -138,3 +162,15 @@ SELECT max(seq) AS seq, kind, name, CAST(ws AS TIMESTAMP) AS window_start, CAST(
        count(*) AS records FROM s WHERE kind = 'total' GROUP BY kind, name, ws
 UNION ALL SELECT seq, kind, name, CAST(ws AS TIMESTAMP), CAST(quantity AS BIGINT), records FROM c WHERE kind = 'correction'
 UNION ALL SELECT seq, kind, name, CAST(ws AS TIMESTAMP), quantity, 1 FROM s WHERE kind = 'rejected'"""
+
+
+DAILY_TOP_SQL = """
+WITH now AS (SELECT after FROM yield_log WHERE struct_extract(source, 'db') = 'plant_ops'
+               AND struct_extract(source, 'table') = 'yield_records' AND (after IS NOT NULL OR before IS NOT NULL)
+             QUALIFY row_number() OVER (PARTITION BY coalesce(after.id, before.id)
+               ORDER BY struct_extract(source, 'file') DESC, struct_extract(source, 'pos') DESC,
+                        struct_extract(source, 'row') DESC, (op <> 'r') DESC, msg_offset DESC) = 1),
+s AS (SELECT CAST(after.production_date AS DATE) AS records_date, after.product_id AS product_id, sum(after.num) AS sum_num
+      FROM now WHERE after.product_id IS NOT NULL AND after.num IS NOT NULL AND after.production_date IS NOT NULL GROUP BY ALL)
+SELECT records_date, CAST(row_number() OVER (PARTITION BY records_date ORDER BY sum_num DESC, product_id) AS INTEGER) AS rank,
+       product_id, CAST(sum_num AS BIGINT) AS sum_num FROM s QUALIFY rank <= 3"""
