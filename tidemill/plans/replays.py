@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.outputs import SQL_DIR
 from tidemill.plans.production import VALID_PRODUCTION_SQL
+from tidemill.plans.sensors import VALID_READINGS_SQL
 from tidemill.session import DEFAULT_CONF, run_folder, table_path
-from tidemill.streaming import cdc, corrections, headcount, ranking, sensor_windows, sql as topic_sql, staff
+from tidemill.streaming import cdc, corrections, headcount, outages, ranking, sensor_windows, sql as topic_sql, staff
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -88,6 +89,13 @@ def daily_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     return ranking.read_daily_top(spark, f"{place}/tables")
 
 
+def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of a sensor that last longer than a day, those still going on included."""
+    place = run_folder(spark, "outages")
+    outages.start_sensor_days(spark, _log(folder, "sensor_lines"), f"{place}/days", f"{place}/checkpoint").awaitTermination()
+    return outages.read_outages(spark, f"{place}/days")
+
+
 DAY_TO_DATE_SQL = """
 WITH e AS (SELECT DISTINCT ON (msg_offset) * FROM yield_log WHERE struct_extract(source, 'db') = 'plant_ops'
              AND struct_extract(source, 'table') = 'yield_records' AND (after IS NOT NULL OR before IS NOT NULL)),
@@ -174,3 +182,9 @@ s AS (SELECT CAST(after.production_date AS DATE) AS records_date, after.product_
       FROM now WHERE after.product_id IS NOT NULL AND after.num IS NOT NULL AND after.production_date IS NOT NULL GROUP BY ALL)
 SELECT records_date, CAST(row_number() OVER (PARTITION BY records_date ORDER BY sum_num DESC, product_id) AS INTEGER) AS rank,
        product_id, CAST(sum_num AS BIGINT) AS sum_num FROM s QUALIFY rank <= 3"""
+
+
+OUTAGES_SQL = f"""
+WITH d AS (SELECT id, ts, arg_max(vc, seq) AS last_vc FROM ({VALID_READINGS_SQL}) GROUP BY id, ts),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts, max(ts) OVER () AS newest FROM d)
+SELECT id, ts AS last_ts, next_ts, last_vc FROM n WHERE CAST(coalesce(next_ts, newest) AS HUGEINT) - ts > 86400"""
