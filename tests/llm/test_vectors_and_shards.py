@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tidemill.llm import vector_search
 from tidemill.llm.binary_search import nearest_codes, sign_code
 from tidemill.llm.preferences import format_preferences, rendered_turns
 from tidemill.llm.sharding import mixed_shards
@@ -33,6 +34,17 @@ def test_vectors_are_found_as_by_brute_force(spark):
     assert nearest(df.where("vec_id < 3"), F.lit(True), k=20).count() == 6
 
 
+def test_vectors_in_many_tiles_and_with_odd_ids(spark, monkeypatch):
+    """Small blocks give the same result; rows without an id and repeated rows change nothing."""
+    _, df = vectors(spark)
+    once = nearest(df, F.col("vec_id") % 20 == 0, k=7).orderBy("query_id", "rank").collect()
+    more = df.union(df.where("vec_id < 50")).union(df.limit(9).withColumn("vec_id", F.lit(None).cast("long")))
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK_NUMBERS", 24 * 6)
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK_NUMBERS", 24 * 50)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_MERGE", 8)
+    assert nearest(more, F.col("vec_id") % 20 == 0, k=7).orderBy("query_id", "rank").collect() == once
+
+
 def test_codes_are_found_as_by_brute_force(spark):
     values, df = vectors(spark)
     codes = df.where("vec_id < 901").withColumn("code", sign_code("embedding"))
