@@ -29,6 +29,7 @@ CASES = [
     (q.readings_event_time, q.EVENT_TIME_SQL),
     (q.late_data_audit, q.LATE_DATA_SQL),
     (q.sensor_stream_inner_join, q.SENSOR_JOIN_SQL),
+    (q.time_weighted_levels, q.TIME_WEIGHTED_SQL),
 ]
 
 
@@ -136,3 +137,16 @@ def test_top_k_across_blocks(spark):
         values = seen.setdefault(key, [])
         values.extend([] if vc is None else [vc])
         assert got[seq] == sorted(values, reverse=True)[:3]
+
+
+def test_levels_hold_for_a_day_at_most(spark, tmp_path):
+    """Made-up lines: a repeated time, times before 1970, a long silence and the largest time."""
+    lines = ["a,100,5", "a,100,7", "a,86300,1", "a,86500,3", "a,864000,9", "b,-100,2", "b,50,4", f"c,{2**63 - 1},6", f"d,{-2**63},8", "bad"]
+    spark.createDataFrame(list(enumerate(lines)), "seq long, line string").write.parquet(str(tmp_path / "sensor_lines.parquet"))
+    rows = {(r.id, r.epoch_day): tuple(r)[2:] for r in q.time_weighted_levels(spark, str(tmp_path)).collect()}
+    assert rows["a", 0] == (86300, (86200 * 7 + 100) / 86300, 1, 7)
+    assert rows["a", 1] == (86400, (100 + 86300 * 3) / 86400, 1, 3)
+    assert rows["a", 2] == (100, 3.0, 3, 3) and rows["a", 10] == (86400, 9.0, 9, 9)
+    assert rows["b", -1] == (100, 2.0, 2, 2) and rows["b", 0] == (86400, (50 * 2 + 86350 * 4) / 86400, 2, 4)
+    assert sum(n for (sensor, _), (n, *_) in rows.items() if sensor == "c") == 86400
+    assert sum(n for (sensor, _), (n, *_) in rows.items() if sensor == "d") == 86400

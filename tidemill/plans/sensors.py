@@ -8,7 +8,7 @@ exposes them for a quarantine table).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.time import epoch_seconds_to_ntz
@@ -190,6 +190,30 @@ def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
                  (F.sum("total") / F.sum("n")).alias("avg_vc")))
 
 
+def time_weighted_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, lowest and highest level per sensor and UTC day, each level weighted by how long it held.
+
+    A level holds until the sensor's next reading, a day at most, so it reaches no further
+    than the next day: the next reading is looked up within the day, else it is the first
+    of the day after.  A busy sensor is thus spread over its days.
+    """
+    seconds = F.expr(f"pmod(ts, {DAY_SECONDS})").alias("second")
+    day = F.expr(f"ts DIV {DAY_SECONDS} - IF(ts % {DAY_SECONDS} < 0, 1, 0)").alias("day")
+    taken = (readings(spark, folder).groupBy("id", day, seconds).agg(F.max_by("vc", "seq").alias("vc")))
+    first = taken.groupBy("id", (F.col("day") - 1).alias("day")).agg(
+        (F.min("second") + DAY_SECONDS).alias("next_day"))
+    later = F.lead("second").over(Window.partitionBy("id", "day").orderBy("second"))
+    until = F.least(F.coalesce("later", "next_day"), F.col("second") + DAY_SECONDS)
+    held = taken.withColumn("later", later).join(first, ["id", "day"], "left").withColumn("until", until)
+    today = F.struct("day", (F.least("until", F.lit(DAY_SECONDS)) - F.col("second")).alias("held"))
+    tomorrow = F.struct((F.col("day") + 1).alias("day"), (F.col("until") - DAY_SECONDS).alias("held"))
+    return (held.select("id", F.col("vc").cast("bigint").alias("level"), F.inline(F.array(today, tomorrow)))
+            .where("held > 0").groupBy("id", F.col("day").alias("epoch_day"))
+            .agg(F.sum("held").alias("covered_seconds"),
+                 (F.sum(F.col("level") * F.col("held")) / F.sum("held")).alias("avg_vc"),
+                 F.min("level").cast("int").alias("min_vc"), F.max("level").cast("int").alias("max_vc")))
+
+
 def approx_distinct_sensors_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reporting sensors per UTC day (HyperLogLog++)."""
     r = readings(spark, folder)
@@ -364,3 +388,14 @@ SELECT r.id, CAST(floor(r.ts / 86400) AS BIGINT) AS epoch_day, n.name, count(*)
        min(vc) AS min_vc, max(vc) AS max_vc, avg(vc) AS avg_vc
 FROM ({VALID_READINGS_SQL}) r ASOF LEFT JOIN n ON r.id = n.id AND r.ts >= n.ts
 GROUP BY ALL"""
+
+TIME_WEIGHTED_SQL = f"""
+WITH last AS (SELECT id, CAST(ts AS HUGEINT) AS ts, arg_max(vc, seq) AS vc FROM {_R} GROUP BY ALL),
+held AS (SELECT id, vc, ts, least(ts + 86400, coalesce(lead(ts) OVER (PARTITION BY id ORDER BY ts), ts + 86400)) AS until
+         FROM last),
+days AS (SELECT id, vc, ts, until, (ts - ((ts % 86400) + 86400) % 86400) // 86400 + d AS epoch_day
+         FROM held, range(2) r(d)),
+parts AS (SELECT id, vc, epoch_day, least(until, epoch_day * 86400 + 86400) - greatest(ts, epoch_day * 86400) AS n FROM days)
+SELECT id, CAST(epoch_day AS BIGINT) AS epoch_day, CAST(sum(n) AS BIGINT) AS covered_seconds,
+       CAST(sum(vc * n) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS avg_vc, min(vc) AS min_vc, max(vc) AS max_vc
+FROM parts WHERE n > 0 GROUP BY id, epoch_day"""
