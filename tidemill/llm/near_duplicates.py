@@ -278,7 +278,9 @@ def _missed(tested: DataFrame, linked: DataFrame, classes: DataFrame, texts: Dat
         "id", "crowd", F.coalesce("component", "id").alias("component")))
     mixed = members.groupBy("crowd").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.where("low != high AND n > 2").select("crowd", "n")  # of two documents the only pair was tested
-    rarest = saved(_rarest(members.join(mixed.select("crowd"), "crowd"), texts, length))
+    inside = members.join(mixed.select("crowd"), "crowd")
+    texts = saved(texts.join(inside.select("id"), "id", "left_semi"))  # so that later joins move no other texts
+    rarest = saved(_rarest(inside, texts, length))
 
     few = rarest.where(F.col("times") <= FEW)
     # sending all documents of a crowd to all of its parts can take less than sending two texts for each pair
