@@ -1,31 +1,28 @@
 """Change logs as streams: ordered, de-duplicated changes and the upsert jobs built on them.
 
-``normalized_changes`` keys the envelope stream by primary key and keeps, in
-checkpointed state, the log position and image of each key's last applied
-change.  A change at or before that position (a redelivery, or a change that
-arrives after a later one) is ignored.  A newer change emits the retraction of
-the previous image and the addition of the new one, so downstream aggregates
-stay correct under updates and deletes whatever the batching.
-
-State per key is one row: the last applied position and image, kept as a
-tombstone after a delete so a late redelivery cannot resurrect the key.
+``LatestChanges`` keeps the place in the log and the row of each record's last applied
+change, in a folder of the stream's checkpoint.  A change at or before that place (a
+redelivery, or a change that arrives after a later one) is ignored.  For a newer one it
+gives the row before and after, and ``signed_rows`` the retraction of the first and the
+addition of the second, so downstream aggregates stay correct under updates and deletes
+whatever the batching.
+
+A deleted record keeps its place, so a late redelivery cannot resurrect it.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from tidemill.functions.time import ntz_to_epoch_seconds, seconds_after_epoch, window_start_seconds
 from tidemill.sinks.upsert import KeyedChanges
 from tidemill.sources import cdc
 
-POSITION_DDL = "file string, pos bigint, row int, after_snapshot boolean, msg_offset bigint"
+PLACE_DDL = "struct<file:string,pos:bigint,row:int,after_snapshot:boolean,msg_offset:bigint>"
 
 
 def _image_fields(row_ddl: str) -> list[tuple[str, str]]:
@@ -34,110 +31,53 @@ def _image_fields(row_ddl: str) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in inner.fields]
 
 
-def _py(v):
-    """A pandas/numpy cell as a plain Python value (missing values become None)."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
+def placed_changes(envelopes: DataFrame, key: str = "id") -> DataFrame:
+    """Each envelope's record ``key``, ``place`` in the log and ``row`` after it (NULL: deleted)."""
+    place = F.struct("source.file", "source.pos", "source.row", F.col("op") != "r", "msg_offset")
+    return envelopes.select(cdc.row_key(key).alias("key"), place.cast(PLACE_DDL).alias("place"),
+                            F.when(F.col("op") != "d", F.col("after")).alias("row"))
 
 
-_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+@dataclass(frozen=True)
+class LatestChanges:
+    """The last applied change of every record, kept under ``root`` from batch to batch."""
+    spark: SparkSession
+    root: str
+    row_ddl: str
 
+    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a batch's ``placed_changes``, and return ``key, old, new`` for each changed record.
 
-def _typed(type_name: str):
-    """Converter of a pandas cell to the Python value of a declared column type.
+        ``old`` and ``new`` are its rows before and after the batch, NULL where it did not
+        exist.  A replayed batch gives the same again.
+        """
+        # changes without a key form one record of their own
+        keys = {"id": F.coalesce("key", F.lit(0).cast("bigint")), "keyless": F.col("key").isNull()}
+        stored = f"id bigint, keyless boolean, place {PLACE_DDL}, new {self.row_ddl}"
+        newest = (changes.groupBy(*[column.alias(name) for name, column in keys.items()])
+                  .agg(F.max_by(F.struct("place", "row"), "place").alias("_last"))
+                  .select(*keys, "_last.place", F.col("_last.row").alias("new")))
+        known = KeyedChanges(self.spark, self.root, stored, list(keys)).read(before=batch_id).select(
+            *keys, F.col("place").alias("reached"), F.col("new").alias("old"))
+        newer = newest.join(known, list(keys), "left").where("reached IS NULL OR place > reached")
+        table = KeyedChanges(self.spark, self.root, f"{stored}, old {self.row_ddl}", list(keys))
+        table.write(newer.withColumn("_delete", F.lit(False)), batch_id)
+        return table.written(batch_id).where("old IS NOT NULL OR new IS NOT NULL").select(
+            F.when(~F.col("keyless"), F.col("id")).alias("key"), "old", "new")
 
-    Pandas holds an integer column with NULLs as floats; state and output rows
-    need the integer back, or the value would not fit its declared type.
-    """
-    if type_name in _INTEGRAL:
-        return lambda v: None if _py(v) is None else int(_py(v))
-    return _py
-
-
-class LatestChangeProcessor(StatefulProcessor):
-    """Per key: emit (-1, old image) and (+1, new image) when a newer change arrives."""
-
-    def __init__(self, fields: list[tuple[str, str]]):
-        self.fields = [n for n, _ in fields]
-        self.converters = [_typed(t) for _, t in fields]
-        self.state_schema = StructType.fromDDL(
-            POSITION_DDL + ", live boolean, " + ", ".join(f"img_{n} {t}" for n, t in fields))
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", self.state_schema)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
-                        ) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["file", "pos", "row", "after_snapshot", "msg_offset"],
-                                  kind="stable")
-        # The grouping key is (id or 0, id is NULL[, tag]); output the id itself.
-        keys = (None if bool(key[1]) else int(key[0]), *[str(k) for k in key[2:]])
-        prev = self.last.get() if self.last.exists() else None
-        prev = tuple(_py(v) for v in prev) if prev is not None else None
-        out = []
-        for rec in batch.itertuples(index=False):
-            pos = (str(rec.file), int(rec.pos), int(rec.row), bool(rec.after_snapshot),
-                   int(rec.msg_offset))
-            if prev is not None and pos <= prev[:5]:
-                continue  # a redelivery, or older than the change already applied
-            live = rec.op != "d" and bool(rec.has_after)
-            image = tuple(conv(getattr(rec, f"a_{n}"))
-                          for n, conv in zip(self.fields, self.converters))
-            if prev is not None and prev[5]:
-                out.append((*keys, -1, *prev[6:]))
-            if live:
-                out.append((*keys, 1, *image))
-            prev = (*pos, live, *image)
-        if prev is not None:
-            # Deleted keys keep their position as a tombstone, so a late
-            # redelivery of an older change cannot bring them back.
-            self.last.update(prev)
-        if out:
-            names = ["key", "tag"][:len(keys)]
-            yield pd.DataFrame(out, columns=[*names, "weight", *self.fields], dtype=object)
-
-    def close(self) -> None:
-        pass
-
-
-def stage_changes(envelopes: DataFrame, row_ddl: str, key: str = "id", as_json: bool = False,
-                  tag: str | None = None) -> DataFrame:
-    """Envelope columns the normaliser needs, with the image as columns or one JSON text."""
-    fields = [("image", "string")] if as_json else _image_fields(row_ddl)
-    images = ([F.to_json("after").alias("a_image")] if as_json
-              else [F.col(f"after.{n}").alias(f"a_{n}") for n, _ in fields])
-    tags = [F.lit(tag).alias("tag")] if tag else []
-    row_key = cdc.row_key(key)
-    return envelopes.select(
-        # The state key is never NULL: a missing id is grouped as (0, true), so
-        # such changes still form one record of their own, as in batch.
-        F.coalesce(row_key, F.lit(0).cast("bigint")).alias("_kf"), row_key.isNull().alias("_kn"),
-        *tags, "op", "msg_offset",
-        F.col("source.file").alias("file"), F.col("source.pos").alias("pos"),
-        F.col("source.row").alias("row"), (F.col("op") != "r").alias("after_snapshot"),
-        F.col("after").isNotNull().alias("has_after"), *images)
-
-
-def normalize_staged(staged: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    """Run the per-key processor over staged changes (keyed by ``key`` and ``tag`` if present)."""
-    tagged = "tag" in staged.columns
-    key_ddl = "key bigint" + (", tag string" if tagged else "")
-    out_schema = StructType.fromDDL(
-        f"{key_ddl}, weight int, " + ", ".join(f"{n} {t}" for n, t in fields))
-    return (staged.groupBy("_kf", "_kn", *(["tag"] if tagged else []))
-            .transformWithStateInPandas(LatestChangeProcessor(fields), out_schema, "Append",
-                                        "None"))
-
-
-def normalized_changes(envelopes: DataFrame, row_ddl: str, key: str = "id") -> DataFrame:
-    """Signed image rows ``key, weight, <fields...>`` from an envelope stream."""
-    return normalize_staged(stage_changes(envelopes, row_ddl, key), _image_fields(row_ddl))
+
+def signed_rows(changes: DataFrame) -> DataFrame:
+    """``weight, <fields...>``: -1 with the old row of each changed record, +1 with the new one."""
+    sides = F.array(F.struct(F.lit(-1).alias("weight"), F.col("old").alias("row")),
+                    F.struct(F.lit(1).alias("weight"), F.col("new").alias("row")))
+    return (changes.select(F.explode(sides).alias("side")).where("side.row IS NOT NULL")
+            .select("side.weight", "side.row.*"))
+
+
+def current_rows(changes: DataFrame, row_ddl: str, key: str = "id") -> DataFrame:
+    """The row of each changed record as a target takes it, with ``_delete`` true if it has gone."""
+    return changes.select(*[(F.coalesce(f"new.{n}", "key") if n == key else F.col(f"new.{n}")).alias(n)
+                            for n, _ in _image_fields(row_ddl)], F.col("new").isNull().alias("_delete"))
 
 
 # Summary table of the daily yield job.  The non-NULL count is kept so the sum
@@ -179,8 +119,8 @@ def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
                       label: str = "start"):
     """Start the streaming daily-yield job; returns the ``StreamingQuery``.
 
-    Envelopes are read with a declared schema, filtered to one captured table,
-    normalised per record id in checkpointed state, and each micro-batch's signed
+    Envelopes are read with a declared schema, filtered to one captured table and
+    compared with each record's last applied change, and each micro-batch's signed
     deltas are merged into the ``yield_sum`` upsert table at ``target_root``.
     ``label="end"`` dates each one-day window by its end (the next day), which is
     the ``daily_statistics`` table (see ``read_daily_statistics``).
@@ -189,17 +129,17 @@ def start_daily_yield(spark: SparkSession, source_dir: str, target_root: str,
     envelopes = cdc.of_table(
         cdc.read_envelope_stream(spark, source_dir, cdc.YIELD_RECORD_DDL, max_files_per_trigger),
         db, table)
-    changes = normalized_changes(envelopes, cdc.YIELD_RECORD_DDL)
+    records = LatestChanges(spark, f"{checkpoint_dir}/records", cdc.YIELD_RECORD_DDL)
     target = KeyedChanges(spark, target_root, YIELD_SUM_DDL, ["product_id", "records_date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = _daily_deltas(batch, shift).persist()  # a second run would repeat the stateful step
+        deltas = _daily_deltas(signed_rows(records.apply(batch, batch_id)), shift).persist()
         try:
             target.merge(batch_id, deltas, lambda current: merge_daily_deltas(current, deltas))
         finally:
             deltas.unpersist()
 
-    writer = (changes.writeStream.foreachBatch(write_batch)
+    writer = (placed_changes(envelopes).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="60 seconds")
@@ -235,7 +175,7 @@ def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, ch
     envelopes = cdc.of_table(
         cdc.read_envelope_stream(spark, source_dir, cdc.YIELD_RECORD_DDL, max_files_per_trigger),
         "plant_ops", "yield_records")
-    changes = normalized_changes(envelopes, cdc.YIELD_RECORD_DDL)
+    records = LatestChanges(spark, f"{checkpoint_dir}/records", cdc.YIELD_RECORD_DDL)
     keys = ["product_id", "step_start"]
     target = KeyedChanges(spark, target_root, STEP_DDL, keys)
     start = seconds_after_epoch(window_start_seconds(ntz_to_epoch_seconds("production_date"), step_seconds))
@@ -245,7 +185,7 @@ def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, ch
                                           for name in ("sum_num", "nonnull_count", "record_count")])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = add_up(batch.dropna(subset=["product_id", "production_date"]).select(
+        deltas = add_up(signed_rows(records.apply(batch, batch_id)).dropna(subset=["product_id", "production_date"]).select(
             "product_id", start.alias("step_start"),
             (F.col("weight") * F.coalesce("num", F.lit(0)).cast("bigint")).alias("sum_num"),
             F.when(F.col("num").isNull(), 0).otherwise(F.col("weight")).alias("nonnull_count"),
@@ -256,7 +196,7 @@ def start_step_totals(spark: SparkSession, source_dir: str, target_root: str, ch
         finally:
             deltas.unpersist()
 
-    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = placed_changes(envelopes).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")
     return writer.start()
@@ -288,24 +228,18 @@ def start_mirror(spark: SparkSession, source_dir: str, row_ddl: str, target_root
     fields = _image_fields(row_ddl)
     envelopes = cdc.of_table(
         cdc.read_envelope_stream(spark, source_dir, row_ddl, max_files_per_trigger), db, table)
-    changes = normalized_changes(envelopes, row_ddl, key)
+    records = LatestChanges(spark, f"{checkpoint_dir}/records", row_ddl)
     schema = ", ".join(f"{n} {t}" for n, t in fields)
     target = KeyedChanges(spark, target_root, schema, [key])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The last signed row per key in this batch decides: +1 upserts, -1 deletes.
-        last = (batch.withColumn("_i", F.monotonically_increasing_id())
-                .groupBy("key").agg(F.max_by(F.struct("weight", *[n for n, _ in fields]), "_i")
-                                    .alias("_l"))
-                .select(*[F.col(f"_l.{n}").alias(n) for n, _ in fields],
-                        (F.col("_l.weight") < 0).alias("_delete"), F.col("key").alias("_k")))
-        last = last.withColumn(key, F.coalesce(F.col(key), F.col("_k"))).drop("_k")
+        last = current_rows(records.apply(batch, batch_id), row_ddl, key)
         if apply is None:
             target.write(last, batch_id)
         else:
             apply(last, batch_id)
 
-    writer = (changes.writeStream.foreachBatch(write_batch)
+    writer = (placed_changes(envelopes, key).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemill.sinks.upsert import KeyedChanges
 from tidemill.sources import cdc
-from tidemill.streaming.cdc import normalized_changes
+from tidemill.streaming.cdc import LatestChanges, placed_changes, signed_rows
 
 TOTALS = "records_date date, product_id int, sum_num bigint, records bigint"
 RANKS = "records_date date, rank int, product_id int, sum_num bigint"
@@ -38,6 +38,7 @@ def start_daily_top(spark: SparkSession, snapshot_dir: str, log_dir: str, target
                             "plant_ops", "yield_records").where("after IS NOT NULL OR before IS NOT NULL")
 
     both = envelopes(snapshot_dir).where("op = 'r'").unionByName(envelopes(log_dir).where("op <> 'r'"))
+    records = LatestChanges(spark, f"{checkpoint_dir}/records", cdc.YIELD_RECORD_DDL)
     totals = KeyedChanges(spark, f"{target_root}/totals", TOTALS, ["records_date", "product_id"])
     ranks = KeyedChanges(spark, f"{target_root}/ranks", RANKS, ["records_date", "rank"])
 
@@ -45,10 +46,10 @@ def start_daily_top(spark: SparkSession, snapshot_dir: str, log_dir: str, target
         return parts.groupBy("records_date", "product_id").agg(F.sum("sum_num").alias("sum_num"), F.sum("records").alias("records"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = add_up(batch.dropna(subset=["product_id", "num", "production_date"]).select(
+        deltas = add_up(signed_rows(records.apply(batch, batch_id)).dropna(subset=["product_id", "num", "production_date"]).select(
             F.to_date("production_date").alias("records_date"), "product_id",
             (F.col("weight") * F.col("num").cast("bigint")).alias("sum_num"),
-            F.col("weight").cast("bigint").alias("records"))).persist()  # a second run would repeat the stateful step
+            F.col("weight").cast("bigint").alias("records"))).persist()
         try:
             totals.merge(batch_id, deltas, lambda current: add_up(current.unionByName(deltas)).where("records > 0"))
             days = deltas.select("records_date").distinct()
@@ -59,7 +60,7 @@ def start_daily_top(spark: SparkSession, snapshot_dir: str, log_dir: str, target
         finally:
             deltas.unpersist()
 
-    writer = (normalized_changes(both, cdc.YIELD_RECORD_DDL).writeStream.foreachBatch(write_batch)
+    writer = (placed_changes(both).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 

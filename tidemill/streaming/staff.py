@@ -1,10 +1,10 @@
 """Employee and department change logs replayed together as one stream.
 
-Both logs are normalised per (table, id) in one stateful query (images travel
-as JSON so the two shapes share a schema).  Each micro-batch then
+Both logs are sources of one query, each with its rows in a column of its own.
+Each micro-batch
 
-1. applies the batch's last change per id to the employee and department
-   mirrors,
+1. applies the last change per id, if it is newer than what was applied before,
+   to the employee and department mirrors,
 2. rewrites the ``sys_emp_dept`` rows of every affected employee: those that
    changed, and those whose department code belongs to a department that was
    inserted, renamed, moved or deleted, and
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import code_label
 from tidemill.sinks.upsert import KeyedChanges
 from tidemill.sources import cdc
-from tidemill.streaming.cdc import normalize_staged, stage_changes
+from tidemill.streaming.cdc import LatestChanges, current_rows, placed_changes
 
 EMP_SCHEMA = "id bigint, emp_code int, emp_name string, dept_code int"
 DEPT_SCHEMA = "id bigint, dept_code int, dept_name string"
@@ -30,22 +30,9 @@ DENORM_SCHEMA = "id bigint, emp_code int, emp_name string, dept string"
 HEADCOUNT_SCHEMA = "dept_code int, headcount bigint, dept_names string"
 
 
-def _last_per_key(changes: DataFrame, schema: str) -> DataFrame:
-    """The batch's last signed row per key, decoded; ``_delete`` when it is a retraction."""
-    cols = [f.split()[0] for f in schema.split(", ")]
-    last = (changes.withColumn("_i", F.monotonically_increasing_id())
-            .groupBy("key").agg(F.max_by(F.struct("weight", "image"), "_i").alias("_l"))
-            .select("key", F.col("_l.weight").alias("weight"),
-                    F.from_json(F.col("_l.image"), schema).alias("_img")))
-    return last.select(F.coalesce(F.col("_img.id"), F.col("key")).alias("id"),
-                       *[F.col(f"_img.{c}").alias(c) for c in cols if c != "id"],
-                       (F.col("weight") < 0).alias("_delete"))
-
-
-def _touched_codes(changes: DataFrame, schema: str) -> DataFrame:
-    """Department codes of both the retracted and the added images in a batch."""
-    return (changes.select(F.from_json("image", schema).alias("_img"))
-            .select(F.col("_img.dept_code").alias("dept_code"))
+def _touched_codes(changes: DataFrame) -> DataFrame:
+    """Department codes of the rows before and after a batch's changes."""
+    return (changes.select(F.explode(F.array("old.dept_code", "new.dept_code")).alias("dept_code"))
             .filter(F.col("dept_code").isNotNull()).distinct())
 
 
@@ -73,47 +60,37 @@ def start_staff_jobs(spark: SparkSession, staff_dir: str, dept_dir: str, target_
                                                     max_files_per_trigger), "hr_core", "emp")
     dept_env = cdc.of_table(cdc.read_envelope_stream(spark, dept_dir, cdc.DEPARTMENT_DDL,
                                                      max_files_per_trigger), "hr_core", "dept")
-    # One stateful operator over both logs: images travel as JSON text, tagged by table.
-    changes = normalize_staged(
-        stage_changes(emp_env, cdc.EMPLOYEE_DDL, as_json=True, tag="emp").unionByName(
-            stage_changes(dept_env, cdc.DEPARTMENT_DDL, as_json=True, tag="dept")),
-        [("image", "string")])
+    logs = {"emp": placed_changes(emp_env), "dept": placed_changes(dept_env)}
+    emp_log, dept_log = (log.withColumnRenamed("row", name).withColumn("log", F.lit(name)) for name, log in logs.items())
+    both = emp_log.unionByName(dept_log, allowMissingColumns=True)
+    emp_records = LatestChanges(spark, f"{checkpoint_dir}/emp", cdc.EMPLOYEE_DDL)
+    dept_records = LatestChanges(spark, f"{checkpoint_dir}/dept", cdc.DEPARTMENT_DDL)
     emp_mirror = KeyedChanges(spark, f"{target_root}/emp", EMP_SCHEMA, ["id"])
     dept_mirror = KeyedChanges(spark, f"{target_root}/dept", DEPT_SCHEMA, ["id"])
     denorm = KeyedChanges(spark, f"{target_root}/sys_emp_dept", DENORM_SCHEMA, ["id"])
     heads = KeyedChanges(spark, f"{target_root}/dept_headcount", HEADCOUNT_SCHEMA, ["dept_code"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            emp_batch = batch.filter(F.col("tag") == "emp")
-            dept_batch = batch.filter(F.col("tag") == "dept")
-            emp_mirror.write(_last_per_key(emp_batch, EMP_SCHEMA), batch_id)
-            dept_mirror.write(_last_per_key(dept_batch, DEPT_SCHEMA), batch_id)
-            emps, depts = (mirror.read(before=batch_id + 1) for mirror in (emp_mirror, dept_mirror))
-            codes = (_touched_codes(dept_batch, DEPT_SCHEMA)
-                     .unionByName(_touched_codes(emp_batch, EMP_SCHEMA)).distinct())
-            changed_ids = emp_batch.select(F.col("key").alias("id")).distinct()
-            affected = (changed_ids.unionByName(
-                emps.join(_touched_codes(dept_batch, DEPT_SCHEMA), "dept_code")
-                .select("id")).distinct())
-            rows = denormalized_rows(emps.join(affected, "id", "left_semi"), depts)
-            gone = affected.join(emps, "id", "left_anti")
-            denorm.write(rows.withColumn("_delete", F.lit(False)).unionByName(
-                gone.select("id", *[F.lit(None).cast(t).alias(c) for c, t in
-                                    (("emp_code", "int"), ("emp_name", "string"),
-                                     ("dept", "string"))], F.lit(True).alias("_delete"))),
-                batch_id)
-            counts = headcount_rows(emps.join(codes, "dept_code", "left_semi"), depts)
-            emptied = codes.join(counts, "dept_code", "left_anti")
-            heads.write(counts.withColumn("_delete", F.lit(False)).unionByName(
-                emptied.select("dept_code", F.lit(None).cast("bigint").alias("headcount"),
-                               F.lit(None).cast("string").alias("dept_names"),
-                               F.lit(True).alias("_delete"))), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (changes.writeStream.foreachBatch(write_batch)
+        emp_changes, dept_changes = (
+            records.apply(batch.filter(F.col("log") == name).withColumnRenamed(name, "row"), batch_id)
+            for name, records in (("emp", emp_records), ("dept", dept_records)))
+        emp_mirror.write(current_rows(emp_changes, cdc.EMPLOYEE_DDL), batch_id)
+        dept_mirror.write(current_rows(dept_changes, cdc.DEPARTMENT_DDL), batch_id)
+        emps, depts = (mirror.read(before=batch_id + 1) for mirror in (emp_mirror, dept_mirror))
+        dept_codes = _touched_codes(dept_changes)
+        codes = dept_codes.unionByName(_touched_codes(emp_changes)).distinct()
+        affected = (emp_changes.select(F.col("key").alias("id")).unionByName(
+            emps.join(dept_codes, "dept_code").select("id")).distinct())
+        rows = denormalized_rows(emps.join(affected, "id", "left_semi"), depts)
+        gone = affected.join(emps, "id", "left_anti")
+        denorm.write(rows.withColumn("_delete", F.lit(False)).unionByName(
+            gone.withColumn("_delete", F.lit(True)), allowMissingColumns=True), batch_id)
+        counts = headcount_rows(emps.join(codes, "dept_code", "left_semi"), depts)
+        emptied = codes.join(counts, "dept_code", "left_anti")
+        heads.write(counts.withColumn("_delete", F.lit(False)).unionByName(
+            emptied.withColumn("_delete", F.lit(True)), allowMissingColumns=True), batch_id)
+
+    writer = (both.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")
