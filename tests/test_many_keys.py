@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemill.sources import cdc
+from tidemill.streaming import cdc as stream
 from tidemill.streaming.ranking import read_daily_top, start_daily_top
 
 RECORDS = 150_000
@@ -33,3 +34,11 @@ def test_daily_ranks(spark, tmp_path, yield_log):
     assert query.awaitTermination(SECONDS)
     rows = read_daily_top(spark, str(tmp_path / "tables")).orderBy("rank").collect()
     assert [tuple(row)[1:] for row in rows] == [(1, 1, 2 * RECORDS // 3), (2, 2, 2 * RECORDS // 3)]
+
+
+def test_day_to_date_totals(spark, tmp_path, yield_log):
+    query = stream.start_step_totals(spark, yield_log, str(tmp_path / "steps"), str(tmp_path / "checkpoint"))
+    assert query.awaitTermination(SECONDS)
+    rows = stream.read_day_to_date(spark, str(tmp_path / "steps")).orderBy("product_id").collect()
+    assert [(row.product_id, row.sum_num, row.record_count) for row in rows] == [
+        (product, 2 * RECORDS // 3, RECORDS // 3) for product in (1, 2)]
