@@ -93,6 +93,18 @@ def test_value_counts_hot_key_small_chunks(spark):
         assert got[seq] == hist
 
 
+def test_value_counts_copy_counts_in_many_tasks(spark):
+    # The counts of a hot key are copied to many chunks; one task must not make all the copies.
+    from tidemill.operators.running import running_value_counts
+    df = spark.range(3_000).selectExpr("id AS seq", "'hot' AS id", "if(id % 50 = 7, NULL, int(id % 300)) AS vc")
+    counted = running_value_counts(df, "id", "vc", chunk_rows=10)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    copies = plan[plan.index("Generate explode(sequence(_first"):]
+    assert copies.index("RepartitionByExpression") < copies.index("Join")
+    last = counted.where("seq = 2999").first()["counts"]
+    assert last == {level: 10 for level in range(300) if level % 50 != 7}
+
+
 def _ttl_brute(rows, ttl):
     state, out = {}, {}
     for seq, key, ts, vc in sorted(rows):
