@@ -1,11 +1,15 @@
 """Near duplicates against brute force; languages and quality on texts held out; the pipeline."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemill.llm import near_duplicates as module
+from tidemill.llm.checkpoints import saved
 from tidemill.llm.components import components
 from tidemill.llm.jobs import document_languages, document_quality
 from tidemill.llm.language_id import language, learn_languages
@@ -105,6 +109,21 @@ def test_components_follow_long_paths(spark):
     assert found == {k: 0 for k in range(201)} | {500: 500, 501: 500}
 
 
+def test_saved_steps_leave_no_shuffle_files(spark):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {file for disk in disks for file in Path(str(disk)).glob("*/shuffle_*")}
+
+    before = shuffled()
+    counts = saved(spark.range(1000).select((F.col("id") % 100).alias("k")).groupBy("k").count())
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:  # they are removed in the background
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.where("count = 10").count() == 100
+
+
 def test_languages_of_texts_held_out(spark, tables, odd):
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
     rows = document_languages(spark, tables).join(truth, "doc_id").where("held_out and lang is not null").collect()
