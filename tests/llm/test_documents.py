@@ -1,6 +1,7 @@
 """Near duplicates against brute force; languages and quality on texts held out; the pipeline."""
 
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tidemill.llm import components as components_module
 from tidemill.llm import near_duplicates as module
+from tidemill.llm import quality as quality_module
 from tidemill.llm.checkpoints import saved
 from tidemill.llm.components import components
 from tidemill.llm.jobs import document_languages, document_quality
@@ -155,3 +158,35 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, tables):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     packed = corpus_pipeline.run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_near_duplicates_plan_few_shuffles_at_once(spark, monkeypatch):
+    """The driver holds the whole plan of a step; the texts are made up and crowd below the least similarity."""
+    shuffles = []
+
+    def counted(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return saved(df)
+
+    monkeypatch.setattr(module, "saved", counted)
+    monkeypatch.setattr(components_module, "saved", counted)
+    draw = np.random.default_rng(3)
+    common = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*common, *(f"x{n}" for n in draw.integers(0, 40, 12))]) for _ in range(60)]
+    near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert max(shuffles) <= 25, shuffles
+
+
+def test_quality_holds_little_of_each_labelled_text(monkeypatch):
+    """What the driver needs while it learns, for each further text of made-up words."""
+    monkeypatch.setattr(quality_module, "EPOCHS", 1)
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"{n:x}" for n in draw.integers(0, 1 << 32, 300)) for _ in range(1000)]
+    peaks = []
+    for size in (200, 1000):
+        tracemalloc.start()
+        quality_module.fit(texts[:size], np.arange(size) % 2)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    characters = sum(map(len, texts[200:]))
+    assert peaks[1] - peaks[0] < 10 * characters, (peaks, characters)
